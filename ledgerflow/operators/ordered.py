@@ -135,3 +135,25 @@ def forward_fill(
     filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(inner), F.col(f"_in_{c}")) for c in columns}
     out = joined.withColumns(filled)
     return out.drop("_block", *[f"_in_{c}" for c in columns])
+
+
+def sorted_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
+    """Add the 0-based position of each row in ``order`` (any sortable columns).
+
+    The frame is range-partitioned and sorted, and checkpointed so partition
+    membership is fixed; each partition's row count (one row per partition, a
+    proven bound) gives its starting offset, and rows inside a partition are
+    numbered by their generated id. No step holds more than one partition.
+    """
+    from ledgerflow.session import shared_root
+
+    shared_root(df.sparkSession)
+    ranked = df.orderBy(*order).withColumns({
+        "_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id(),
+    }).checkpoint()
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = ranked.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
+    pos = (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
+    return joined.withColumn(name, pos).drop("_pid", "_mid", "_offset", "_first")
