@@ -91,3 +91,35 @@ SELECT upper(symbol) AS symbol, exchange, count(*) AS quotes,
        avg(pricedata.ask - pricedata.bid) AS avg_spread, max(pricedata.ask - pricedata.bid) AS max_spread
 FROM d WHERE pricedata.bid IS NOT NULL AND pricedata.ask IS NOT NULL GROUP BY 1, 2
 """
+
+
+# Declared schema of a quote snapshot as delivered in JSON files.
+PRICEDATA_SCHEMA = (
+    "last double, change double, changepercent double, tick bigint, open double, high double, low double, "
+    "prevclose double, bid double, ask double, bidsize bigint, asksize bigint, tradevolume bigint, "
+    "sharevolume bigint, lasttradedatetime string"
+)
+QUOTE_SCHEMA = (
+    "symbol string, datatype string, entitlement string, delaymin bigint, datetime string, exchange string, "
+    f"longname string, shortname string, pricedata struct<{PRICEDATA_SCHEMA}>"
+)
+TOP_LEVEL_FIELDS = ["symbol", "datatype", "entitlement", "delaymin", "datetime", "exchange", "longname", "shortname"]
+
+
+def scan_quote_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Quote files holding one top-level JSON array each: one row per element, price fields flattened.
+
+    The schema is declared, so there is no inference pass; each array file is
+    read whole by one task (a top-level array cannot be split), so producers
+    should write many moderate files.
+    """
+    from pyspark.sql import types as T
+
+    schema = T._parse_datatype_string(QUOTE_SCHEMA)
+    df = spark.read.option("multiLine", "true").schema(schema).json(root)
+    price_fields = [f.name for f in schema["pricedata"].dataType.fields]
+    return df.select(
+        *TOP_LEVEL_FIELDS,
+        F.col("pricedata").isNotNull().alias("has_pricedata"),
+        *[F.col(f"pricedata.{f}").alias(f"pricedata_{f}") for f in price_fields],
+    )

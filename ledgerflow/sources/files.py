@@ -69,3 +69,38 @@ def read_json_array(spark: SparkSession, paths: str | Sequence[str], schema: T.S
 def read_json_lines(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read JSON Lines with a declared schema (no inference pass)."""
     return spark.read.schema(schema).json(paths)
+
+
+def with_line_positions(df: DataFrame, name: str = "pos") -> DataFrame:
+    """Add each row's 0-based position within its file, from a frame fresh off a file scan.
+
+    Inside one file split rows arrive in file order, so the position is the
+    split's starting offset plus the row's place within the split. The scan is
+    checkpointed with a generated row id, the splits are summarised (one row per
+    split) and a window over that summary gives each split its offset; no step
+    orders the rows of a whole file in one task.
+    """
+    from pyspark.sql import Window
+
+    from ledgerflow.session import shared_root
+
+    shared_root(df.sparkSession)
+    scanned = df.withColumns({
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_mid": F.monotonically_increasing_id(),
+    }).checkpoint()
+    splits = scanned.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = scanned.join(splits.select("_file", "_start", "_offset", "_first"), ["_file", "_start"])
+    pos = (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
+    return joined.withColumn(name, pos).drop("_start", "_mid", "_offset", "_first")
+
+
+def relative_path(file_uri: str | F.Column, root: str):
+    """Column: a file URI made relative to ``root`` (percent-escapes decoded)."""
+    root_path = root.split("://", 1)[-1] if "://" in root else root
+    root_path = root_path.rstrip("/") + "/"
+    col = F.col(file_uri) if isinstance(file_uri, str) else file_uri
+    return decode_percent(F.regexp_replace(col, r"^.*?\Q" + root_path + r"\E", ""))
