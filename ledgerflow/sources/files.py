@@ -71,9 +71,15 @@ def read_json_lines(spark: SparkSession, paths: str | Sequence[str], schema: T.S
     return spark.read.schema(schema).json(paths)
 
 
-def with_line_positions(df: DataFrame, name: str = "pos") -> DataFrame:
+def with_line_positions(
+    df: DataFrame, name: str = "pos", file_col: str | None = None, start_col: str | None = None,
+) -> DataFrame:
     """Add each row's 0-based position within its file, from a frame fresh off a file scan.
 
+    The file path and split start come from the scan's ``_metadata`` unless the
+    frame already carries them (``file_col``, ``start_col``), as a streaming
+    micro-batch must.
+
     Inside one file split rows arrive in file order, so the position is the
     split's starting offset plus the row's place within the split. The scan is
     checkpointed with a generated row id, the splits are summarised (one row per
@@ -86,10 +92,15 @@ def with_line_positions(df: DataFrame, name: str = "pos") -> DataFrame:
 
     shared_root(df.sparkSession)
     scanned = df.withColumns({
-        "_file": F.col("_metadata.file_path"),
-        "_start": F.col("_metadata.file_block_start"),
+        "_file": F.col(file_col) if file_col else F.col("_metadata.file_path"),
+        "_start": F.col(start_col) if start_col else F.col("_metadata.file_block_start"),
         "_mid": F.monotonically_increasing_id(),
-    }).checkpoint()
+    })
+    if file_col:
+        scanned = scanned.drop(file_col)
+    if start_col:
+        scanned = scanned.drop(start_col)
+    scanned = scanned.checkpoint()
     splits = scanned.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
