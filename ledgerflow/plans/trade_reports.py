@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.trades import MAIN_CCYS, map_trades
-from ledgerflow.operators.versions import latest_trade_lines
+from ledgerflow.functions.text import strip_spaces, to_amount, to_day_first_date
+from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
 from ledgerflow.plans.trade_sql import LATEST_TRADE_LINES_SQL, MAPPED_TRADE_ROWS_SQL
 from ledgerflow.session import read_table, run_folder
 from ledgerflow.sinks.files import write_single_csv
@@ -114,8 +115,16 @@ FROM m
 # --- daily volume over deduplicated trades -----------------------------------------
 
 def daily_ccy_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades and amount per trade date and currency, each trade counted by its latest line."""
-    latest = map_trades(latest_trade_lines(read_table(spark, data_dir, "trade_rows")))
+    """Trades and amount per trade date and currency, each trade counted by its latest line.
+
+    Only the fields the report uses travel through the latest-version aggregate.
+    """
+    lines = read_table(spark, data_dir, "trade_rows").select("guid", "amount", "ccy", "trade_date", *TRADE_LINE_ORDER)
+    latest = latest_trade_lines(lines).select(
+        to_day_first_date("trade_date").alias("trade_date"),
+        strip_spaces("ccy").alias("trade_ccy"),
+        to_amount("amount").alias("trade_amount"),
+    )
     return (
         latest.where(F.col("trade_date").isNotNull())
         .groupBy("trade_date", "trade_ccy")

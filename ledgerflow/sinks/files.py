@@ -45,17 +45,24 @@ def write_csv_spread(df: DataFrame, path: str, partitions: int, mode: str = "err
     write_csv(df.repartition(partitions), path, mode=mode)
 
 
+# Rows per output file before a writer starts a new file in the same folder.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_csv_by_keys(
     df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None, mode: str = "errorifexists",
+    max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Write ``key=value`` folders.
 
     With ``partitions`` the rows are first spread round robin over that many tasks,
     so each folder gets up to that many files; without it they are shuffled by
-    the keys, so each folder gets one file per key hash partition.
+    the keys, so each folder is written by one task. Files are cut at
+    ``max_records_per_file`` rows, so a hot key never produces one huge file.
     """
     data = df.repartition(partitions) if partitions else df.repartition(*keys)
-    write_csv(data, path, mode=mode, partition_by=keys)
+    write_csv(data, path, mode=mode, partition_by=keys,
+              options={"maxRecordsPerFile": str(max_records_per_file)})
 
 
 def data_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
