@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import strip_spaces
+from ledgerflow.operators.aggregate import counted
 from ledgerflow.operators.ordered import positions, rows_at_positions
 from ledgerflow.session import read_table, run_folder
 from ledgerflow.sinks.files import write_single_csv
@@ -78,15 +79,15 @@ def erase_sampled_accounts(spark: SparkSession, data_dir: str, wanted: list[int]
     # The keys are stored once so the erasure and its report use the same set.
     keys.distinct().write.parquet(f"{out}/erased_keys")
     keys = spark.read.parquet(f"{out}/erased_keys")
-    kept = erase_keys(accounts, F.broadcast(keys), accounts["cpr"], "key")
+    # Both counts are observed while the cleaned file is written: no extra scans.
+    source, before = counted(accounts, "accounts_before")
+    kept, after = counted(erase_keys(source, F.broadcast(keys), source["cpr"], "key"), "accounts_after")
     write_single_csv(kept, out, "accounts-cleaned")
-    result = spark.read.options(**CSV_READ_OPTIONS).option("header", "true").schema(ACCOUNT_SCHEMA).csv(
+    log.info("erasure: %d rows before, %d after, keys %s", before.get["rows"], after.get["rows"],
+             [r.key for r in keys.limit(100).collect()])
+    return spark.read.options(**CSV_READ_OPTIONS).option("header", "true").schema(ACCOUNT_SCHEMA).csv(
         f"{out}/accounts-cleaned.csv"
     )
-    before, after = accounts.count(), result.count()
-    log.info("erasure: %d rows before, %d after, keys %s", before, after,
-             [r.key for r in keys.limit(100).collect()])
-    return result
 
 
 ERASE_SAMPLED_ACCOUNTS_SQL = """
@@ -122,10 +123,9 @@ def erase_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "erasure_requests")
     table = f"accounts_{out.rsplit('/', 1)[-1]}"
     spark.catalog.createTable(table, path=f"{data_dir.rstrip('/')}/accounts.parquet", source="parquet")
-    before = spark.table(table).count()
-    cleaned = erase_requested(spark.table(table), requests)
+    source, before = counted(spark.table(table), "accounts_before")
+    cleaned, after = counted(erase_requested(source, requests), "accounts_after")
     cleaned.write.parquet(f"{out}/accounts")
-    after = spark.read.parquet(f"{out}/accounts").count()
     unmatched = requests.join(
         accounts.select(strip_spaces("cpr").alias("key")).distinct(),
         strip_spaces(requests["cpr"]) == F.col("key"), "left_anti",
@@ -134,7 +134,7 @@ def erase_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{out}/accounts'")
     spark.catalog.refreshTable(table)
     log.info("erasure by request: %d rows before, %d after, %d requests matched nothing",
-             before, after, spark.read.parquet(f"{out}/unmatched_requests").count())
+             before.get["rows"], after.get["rows"], spark.read.parquet(f"{out}/unmatched_requests").count())
     return spark.table(table)
 
 
