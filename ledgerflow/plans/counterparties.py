@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.changelog import apply_changes, validity_history
 from ledgerflow.operators.progress import ProgressStore
 from ledgerflow.operators.validation import over_length_columns
-from ledgerflow.session import read_table, run_folder
-
-log = logging.getLogger(__name__)
+from ledgerflow.session import read_table
 
 CPTY_FIELDS = ["short_name", "full_name", "external_id", "region"]
 # The master's rows are valid from the start of the business calendar.
@@ -106,3 +103,50 @@ def copy_new_counterparties(
     ).write.mode("overwrite").parquet(f"{rejects}/run={run}")
     progress.commit(job, "counterparties", int(upper))
     return int(upper)
+
+
+# --- exposure per counterparty and currency --------------------------------------------------
+
+def cpty_exposure_by_ccy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and traded amount per counterparty and currency, with the counterparty's current record.
+
+    Each trade counts once, by its latest delivered line. Lines are reduced to one
+    row per (counterparty, currency) before the join with the current master,
+    which has one row per counterparty; lines with no known counterparty keep
+    NULL name and region and ``known`` false.
+    """
+    from ledgerflow.functions.text import strip_spaces, to_amount, to_int
+    from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
+
+    lines = read_table(spark, data_dir, "trade_rows").select("guid", "amount", "ccy", "cpty_id", *TRADE_LINE_ORDER)
+    latest = latest_trade_lines(lines).select(
+        to_int("cpty_id").alias("counterparty_id"), strip_spaces("ccy").alias("trade_ccy"),
+        to_amount("amount").alias("trade_amount"),
+    )
+    per_pair = latest.groupBy("counterparty_id", "trade_ccy").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("trade_amount").alias("sum_trade_amount")
+    )
+    current = cpty_current_state(spark, data_dir).select(
+        F.col("cpty_id"), "short_name", "region"
+    )
+    joined = per_pair.join(current, per_pair["counterparty_id"] == current["cpty_id"], "left")
+    return joined.select(
+        "counterparty_id", "trade_ccy", "trades", "sum_trade_amount",
+        F.col("cpty_id").isNotNull().alias("known"), "short_name", "region",
+    )
+
+
+def _exposure_sql() -> str:
+    from ledgerflow.plans.trade_sql import LATEST_TRADE_LINES_SQL, MAPPED_TRADE_ROWS_SQL
+    return f"""
+WITH trade_rows AS ({LATEST_TRADE_LINES_SQL}), m AS ({MAPPED_TRADE_ROWS_SQL}),
+p AS (SELECT counterparty_id, trade_ccy, count(*) AS trades, CAST(sum(trade_amount) AS DECIMAL(28,2)) AS sum_trade_amount
+      FROM m GROUP BY 1, 2),
+c AS ({CPTY_CURRENT_STATE_SQL})
+SELECT p.counterparty_id, p.trade_ccy, p.trades, p.sum_trade_amount, c.cpty_id IS NOT NULL AS known,
+       c.short_name, c.region
+FROM p LEFT JOIN c ON p.counterparty_id = c.cpty_id
+"""
+
+
+CPTY_EXPOSURE_BY_CCY_SQL = _exposure_sql()

@@ -41,3 +41,9 @@ def test_changes_apply_in_time_order(spark):
     ).withColumn("at", __import__("pyspark.sql.functions", fromlist=["x"]).col("at").cast("timestamp_ntz"))
     got = sorted(tuple(r) for r in apply_changes(base, changes, "k", ["v"], "at", "id", seq_as="last").collect())
     assert got == [(1, "new", 10), (3, "c2", 14)]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_exposure_matches_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(cp.cpty_exposure_by_ccy(spark, data_dir), data_dir, cp.CPTY_EXPOSURE_BY_CCY_SQL)

@@ -1,7 +1,6 @@
 import math
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import generators as gen

@@ -1,7 +1,6 @@
 import pytest
 
 from ledgerflow.plans import ledger as lg
-from ledgerflow.plans.trade_sql import MAPPED_TRADE_ROWS_SQL
 from ledgerflow.session import run_folder
 from tests.oracle import check_against_sql, duck, rows_of_spark
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.plans import trade_reports as tr
 from tests.oracle import check_against_sql, duck, rows_of_spark
