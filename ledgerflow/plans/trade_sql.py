@@ -1,4 +1,4 @@
-"""Reference SQL for the trade mapping, written for DuckDB.
+"""The trade mapping restated as DuckDB SQL.
 
 The jobs compute the mapping with Spark expressions; these statements restate it
 independently so tests can check each job against a plain SQL engine.
