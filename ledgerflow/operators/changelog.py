@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.times import wall_clock
+
 UPSERT_OPS = ["I", "U"]
 DELETE_OP = "D"
 
@@ -62,7 +64,7 @@ def validity_history(
     )
     base_events = base.select(
         key, F.lit(None).cast("bigint").alias("opened_by"), F.lit("B").alias("_op"), *fields,
-        F.lit(base_valid_from).cast("timestamp_ntz").alias("valid_from"),
+        wall_clock(base_valid_from).alias("valid_from"),
     )
     # The base version sorts before every change of its key.
     order = [F.col("_is_change"), F.col("valid_from"), F.col("opened_by")]

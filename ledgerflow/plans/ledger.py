@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.times import wall_clock
 from ledgerflow.functions.trades import MAPPED_TRADE_COLUMNS, map_trades, mapped_trade_columns
 from ledgerflow.operators.ordered import sorted_positions
 from ledgerflow.operators.validation import over_length_columns
@@ -75,7 +76,7 @@ def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     if cutoff is None:
         lines = lines.limit(0)
     else:
-        lines = lines.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+        lines = lines.where(F.col("landed_at") <= wall_clock(cutoff))
     source = map_trades(lines, keep=("guid",))
     target = ledger.select(*[F.col(c).cast("int") if c == "counterparty_id" else F.col(c) for c in COMPARED])
     return reconcile(source, target)
@@ -122,7 +123,7 @@ def merge_latest_trades(ledger: DataFrame, lines: DataFrame, run_time: dt.dateti
     inserts = numbered.select(
         (F.lit(max_id) + F.col("_n") + 1).cast("bigint").alias("trade_id"), "guid",
         *[F.col(c).cast(ledger.schema[c].dataType).alias(c) for c in MAPPED_TRADE_COLUMNS],
-        F.lit(run_time).cast("timestamp_ntz").alias("loaded_at"),
+        wall_clock(run_time).alias("loaded_at"),
     )
     return updated.unionByName(inserts)
 
@@ -360,7 +361,7 @@ def truncate_and_reload(
     """Empty the trade table, then load every delivered line (over-long values rejected)."""
     truncate_table(spark, table, f"{folder}/table")
     mapped = map_trades(lines, keep=("src_file", "line_no", "guid"))
-    mapped = mapped.withColumn("loaded_at", F.lit(run_time).cast("timestamp_ntz"))
+    mapped = mapped.withColumn("loaded_at", wall_clock(run_time))
     insert_trades(spark, table, mapped, f"{folder}/rejects")
     log.info("trade table %s holds %d rows after the reload", table, spark.table(table).count())
     return spark.table(table)

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.times import wall_clock
 from ledgerflow.functions.text import strip_spaces, to_day_first_date
 from ledgerflow.functions.trades import (
     LISTED_CCYS, MAPPED_TRADE_COLUMNS, RAW_TRADE_COLUMNS, map_trades, mapped_trade_columns,
@@ -228,7 +229,7 @@ FROM m
 
 def stamp_lines(lines: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Mapped lines with ``loaded_at`` = ``run_time``, a literal fixed once on the driver."""
-    return map_trades(lines).withColumn("loaded_at", F.lit(run_time).cast("timestamp_ntz"))
+    return map_trades(lines).withColumn("loaded_at", wall_clock(run_time))
 
 
 def stamp_load_time(spark: SparkSession, data_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
