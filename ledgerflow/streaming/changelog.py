@@ -69,7 +69,8 @@ def start_cpty_upserts(
         current = latest_snapshot(session, table, schema, before=batch_id) if earlier else start
         write_batch(merge_changes(current, batch, key, fields, "changed_at", "change_id"), table, batch_id)
 
-    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    # A micro-batch takes every change file that has landed; the merge handles any batch size.
+    stream = spark.readStream.schema(CHANGE_SCHEMA).parquet(landing)
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 

@@ -29,16 +29,22 @@ PARSED_SCHEMA = (
 QUARANTINE_SCHEMA = "feed_id bigint, line string"
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed landing folder (Parquet files of raw lines) as a stream, oldest files first."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed landing folder (Parquet files of raw lines) as a stream, oldest files first.
+
+    ``files_per_batch`` caps a micro-batch; without it each batch takes every
+    file that has landed.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def parsed_feed_stream(spark: SparkSession, landing: str) -> DataFrame:
+def parsed_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed stream reduced to lines that are one JSON object, with their declared fields."""
     v = parse_message(F.col("line"))
-    return read_feed_stream(spark, landing).select("feed_id", "arrived_at", v.alias("_v")).where(
+    return read_feed_stream(spark, landing, files_per_batch).select("feed_id", "arrived_at", v.alias("_v")).where(
         F.col("_v").isNotNull()
     ).select("feed_id", "arrived_at", *trade_fields(F.col("_v")))
 
@@ -153,8 +159,13 @@ def daily_windows(parsed: DataFrame, lateness: str) -> DataFrame:
 
 def start_daily_windows(
     spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "30 days",
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Append closed days to a Parquet file table (the file sink is exactly-once)."""
-    parsed = parsed_feed_stream(spark, landing)
+    """Append closed days to a Parquet file table (the file sink is exactly-once).
+
+    The watermark moves between micro-batches, so batches are kept small
+    (``files_per_batch``) for days to close while the feed is consumed.
+    """
+    parsed = parsed_feed_stream(spark, landing, files_per_batch)
     return (daily_windows(parsed, lateness).writeStream.format("parquet").outputMode("append")
             .option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -32,14 +32,17 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def start_latest_quotes(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest-quote table current: after each batch a complete snapshot is written.
 
     The aggregate's state holds one row per symbol, so each snapshot is bounded
     by the number of symbols, not by the quotes read.
     """
-    stream = spark.readStream.schema(QUOTE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = spark.readStream.schema(QUOTE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
     return (latest_quotes(stream).writeStream.outputMode("complete")
             .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
