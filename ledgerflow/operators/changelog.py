@@ -3,17 +3,20 @@
 Changes of one key apply in (time, change id) order. Because every insert or
 update carries the full new image, the current state of a key is decided by its
 last change alone, which a grouped ``max_by`` finds with map-side combining. The
-validity history needs each change's successor, which a window per key gives.
+validity history needs each change's successor, found by numbering all changes
+in (key, time) order and joining each to the next position, so no task holds
+all changes of one key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import wall_clock
+from ledgerflow.operators.ordered import next_in_group
 
 UPSERT_OPS = ["I", "U"]
 DELETE_OP = "D"
@@ -67,8 +70,6 @@ def validity_history(
         wall_clock(base_valid_from).alias("valid_from"),
     )
     # The base version sorts before every change of its key.
-    order = [F.col("_is_change"), F.col("valid_from"), F.col("opened_by")]
     all_events = base_events.unionByName(events).withColumn("_is_change", F.col("_op") != "B")
-    w = Window.partitionBy(key).orderBy(*order)
-    with_next = all_events.withColumn("valid_to", F.lead("valid_from").over(w))
+    with_next = next_in_group(all_events, key, ["_is_change", "valid_from", "opened_by"], "valid_from", "valid_to")
     return with_next.where(F.col("_op") != DELETE_OP).select(key, "opened_by", *fields, "valid_from", "valid_to")

@@ -157,3 +157,20 @@ def sorted_positions(df: DataFrame, order: Sequence[str], name: str = "pos") ->
     joined = ranked.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
     pos = (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_offset", "_first")
+
+
+def next_in_group(df: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same ``key`` in ``order`` (NULL for the last).
+
+    Rows are numbered by a global range sort on (key, order), so a key holding a
+    third of the rows is still spread over many sorted partitions; each row then
+    meets its successor through an equi-join on the unique position, which has
+    no hot key. No window holds a whole group.
+    """
+    numbered = sorted_positions(df, [key, *order], name="_pos")
+    successor = numbered.select(
+        F.col(key).alias("_next_key"), (F.col("_pos") - 1).alias("_pos"), F.col(value).alias(name)
+    )
+    joined = numbered.join(successor, "_pos", "left")
+    same_key = F.col("_next_key").eqNullSafe(F.col(key))
+    return joined.withColumn(name, F.when(same_key, F.col(name))).drop("_pos", "_next_key")

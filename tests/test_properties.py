@@ -45,3 +45,16 @@ def test_sorted_positions_are_dense(spark, data):
     got = sorted((r.pos, r.s, r.n) for r in sorted_positions(df, ["s", "n"], "pos").collect())
     assert [p for p, _, _ in got] == list(range(len(data)))
     assert [(s, n) for _, s, n in got] == sorted(data)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.integers(0, 30)), min_size=1, max_size=50, unique=True))
+def test_next_in_group_matches_sorted_successor(spark, data):
+    from ledgerflow.operators.ordered import next_in_group
+    df = spark.createDataFrame(data, "k long, t long").repartition(4)
+    got = sorted((r.k, r.t, r.nxt) for r in next_in_group(df, "k", ["t"], "t", "nxt").collect())
+    want = []
+    for k in {k for k, _ in data}:
+        ts = sorted(t for kk, t in data if kk == k)
+        want += [(k, t, ts[i + 1] if i + 1 < len(ts) else None) for i, t in enumerate(ts)]
+    assert got == sorted(want)
