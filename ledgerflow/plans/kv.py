@@ -21,8 +21,14 @@ def keyed_items(lines: DataFrame) -> DataFrame:
     return mapped.select(F.expr("uuid()").alias("trade_id"), *mapped.columns)
 
 
+# Write capacity of the key-value trade table (items per second) and the share a load may use.
+DEFAULT_CAPACITY_PER_SECOND = 100_000.0
+DEFAULT_WRITE_SHARE = 1.0
+
+
 def trades_to_kv_items(
-    spark: SparkSession, data_dir: str, capacity_per_second: float | None = None, write_share: float = 1.0,
+    spark: SparkSession, data_dir: str, capacity_per_second: float | None = DEFAULT_CAPACITY_PER_SECOND,
+    write_share: float = DEFAULT_WRITE_SHARE,
 ) -> DataFrame:
     """Write every cleaned line as an item keyed by a fresh UUID, six writers in parallel.
 

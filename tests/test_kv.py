@@ -28,3 +28,16 @@ def test_repeated_batch_replaces_items(spark):
     store.put(0, 0, [("k1", '{"trade_id":"k1"}'), ("k2", '{"trade_id":"k2"}')])
     assert spark.read.json(root).count() == 2
     assert len([f for f in os.listdir(store.root) if f.startswith("segment-")]) == 1
+
+
+def test_writers_stay_within_their_share(spark):
+    import time
+    from ledgerflow.sinks.kv import write_items
+    root = run_folder(spark, "kv_rate_test")
+    items = spark.range(600).selectExpr("uuid() AS trade_id", "id")
+    start = time.monotonic()
+    # 600 items at a share of 0.5 of 400 items/s is at least 3 seconds of sending.
+    write_items(items, "trade_id", lambda: FolderItemStore(root), writers=2, batch_size=25,
+                capacity_per_second=400.0, write_share=0.5)
+    assert time.monotonic() - start >= 2.5
+    assert spark.read.json(root).count() == 600
