@@ -365,3 +365,49 @@ def truncate_and_reload(
     insert_trades(spark, table, mapped, f"{folder}/rejects")
     log.info("trade table %s holds %d rows after the reload", table, spark.table(table).count())
     return spark.table(table)
+
+
+# --- reconciliation drift per load day ---------------------------------------------------------
+
+def ledger_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day of the trade table: rows unchanged, changed, absent from the files, hand-entered.
+
+    Each loaded row is compared with the latest delivered version of its guid
+    (mapped, NULL equal to NULL). Delivered trades are reduced to one row per
+    guid before the join, so the join has one row per guid on that side.
+    """
+    ledger = read_table(spark, data_dir, "trade_ledger")
+    latest = latest_trade_lines(read_table(spark, data_dir, "trade_rows"))
+    source = latest.select("guid", *[e.alias(f"_s_{n}") for n, e in mapped_trade_columns().items()]).withColumn(
+        "_found", F.lit(True)
+    )
+    joined = ledger.join(source, "guid", "left")
+    same = None
+    for c in MAPPED_TRADE_COLUMNS:
+        term = F.col(c).cast("string").eqNullSafe(F.col(f"_s_{c}").cast("string"))
+        same = term if same is None else same & term
+    status = (
+        F.when(F.col("guid").isNull(), "hand_entered")
+        .when(F.col("_found").isNull(), "absent")
+        .when(same, "unchanged")
+        .otherwise("changed")
+    )
+    day = F.date_trunc("day", F.col("loaded_at")).cast("timestamp_ntz")
+    return joined.groupBy(day.alias("load_day"), status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+LEDGER_DRIFT_BY_DAY_SQL = f"""
+WITH m AS ({MAPPED_TRADE_ROWS_SQL}),
+s AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY guid ORDER BY landed_at DESC, src_file DESC, line_no DESC) = 1)
+SELECT date_trunc('day', l.loaded_at) AS load_day,
+       CASE WHEN l.guid IS NULL THEN 'hand_entered'
+            WHEN s.guid IS NULL THEN 'absent'
+            WHEN l.trade_type IS NOT DISTINCT FROM s.trade_type AND l.trade_amount IS NOT DISTINCT FROM s.trade_amount
+             AND l.trade_ccy IS NOT DISTINCT FROM s.trade_ccy AND l.trade_date IS NOT DISTINCT FROM s.trade_date
+             AND l.trader_id IS NOT DISTINCT FROM s.trader_id
+             AND l.counterparty_id IS NOT DISTINCT FROM CAST(s.counterparty_id AS BIGINT) THEN 'unchanged'
+            ELSE 'changed' END AS status,
+       count(*) AS rows
+FROM trade_ledger l LEFT JOIN s ON l.guid = s.guid
+GROUP BY 1, 2
+"""

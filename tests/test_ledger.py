@@ -44,3 +44,9 @@ def test_truncate_and_reload_twice_gives_same_rows(spark, sf01):
     assert a == rows_of_sql(con, lg.ACCEPTED_TRADES_SQL)
     ids = [r[0] for r in spark.table(table).select("trade_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_drift_matches_duckdb_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(lg.ledger_drift_by_day(spark, data_dir), data_dir, lg.LEDGER_DRIFT_BY_DAY_SQL)
