@@ -234,10 +234,11 @@ def create_trade_table(spark: SparkSession, name: str, path: str) -> str:
 def insert_trades(spark: SparkSession, table: str, mapped: DataFrame, rejects: str) -> DataFrame:
     """Append mapped lines to ``table``, generating trade ids; over-long lines go to ``rejects``.
 
-    Lines are tagged once and written to a staging folder; loadable rows are
-    then inserted by column name with ids after the table's current maximum, in
-    (src_file, line_no) order, and rejects keep their src_file and line_no.
-    Returns the inserted rows.
+    Lines are tagged once and written to a staging folder; loadable rows get ids
+    after the table's current maximum, in (src_file, line_no) order, are matched
+    to the table's columns by name and inserted; rejects keep their src_file and
+    line_no. Row counts of the table before and after are logged. Returns the
+    inserted rows.
     """
     staged = f"{rejects}_staged"
     mapped.withColumn("reason", over_length_columns(TRADE_TABLE_TEXT_LIMITS)).write.parquet(staged)

@@ -34,14 +34,19 @@ def read_csv_text(
     header: bool = True,
     recursive: bool = False,
     extra_schema: Sequence[T.StructField] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV with every column as text, padding kept and empty fields NULL.
 
     ``recursive`` walks nested folders (and then does not discover ``key=value``
     partition folders); ``extra_schema`` declares partition columns when it does.
+    Quoted fields may hold line breaks, which needs each file read whole by one
+    task; for large sources known to have none, ``multi_line=False`` lets Spark
+    split files across tasks.
     """
     schema = T.StructType(list(text_schema(columns).fields) + list(extra_schema))
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower()).schema(schema)
+    reader = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+              .option("header", str(header).lower()).schema(schema))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
