@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import wall_clock
 from ledgerflow.functions.trades import MAPPED_TRADE_COLUMNS, map_trades, mapped_trade_columns
+from ledgerflow.operators.mapping import apply_mapping
 from ledgerflow.operators.ordered import sorted_positions
 from ledgerflow.operators.validation import over_length_columns
 from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
 from ledgerflow.plans.trade_quality import DEFAULT_RUN_TIME, TRADE_TABLE_TEXT_LIMITS
 from ledgerflow.plans.trade_sql import MAPPED_TRADE_ROWS_SQL
 from ledgerflow.session import read_table, run_folder
+from ledgerflow.sinks.catalog import insert_by_name
 
 log = logging.getLogger(__name__)
 
@@ -205,20 +207,22 @@ FROM trade_ledger WHERE guid IS NOT NULL GROUP BY guid HAVING count(*) >= 2
 def catalog_trade_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the trade table into a second catalog table: trade_id as text, amount truncated.
 
-    The source is read by its catalog name and rows are inserted by column name,
-    so the target's column order does not matter.
+    The source is read by its catalog name, mapped with a declarative column
+    mapping (casting a decimal to a whole number drops the fraction toward zero)
+    and appended by column name, so the target's column order does not matter.
     """
     out = run_folder(spark, "catalog_trade_copy")
     source = register_table(spark, table_name("trade", out), f"{data_dir.rstrip('/')}/trade_ledger.parquet")
     target = table_name("trade_copy", out)
     spark.sql(f"CREATE TABLE {target} (trade_amount BIGINT, trade_id STRING) USING parquet LOCATION '{out}/copy'")
-    spark.sql(
-        f"INSERT INTO {target} BY NAME SELECT CAST(trade_id AS STRING) AS trade_id, "
-        f"CAST(trade_amount AS BIGINT) AS trade_amount FROM {source}"
-    )
+    insert_by_name(apply_mapping(spark.table(source), COPY_MAPPING), target)
     return spark.table(target).select("trade_id", "trade_amount")
 
 
+# The copy's mapping: (source column, source type, target column, target type).
+COPY_MAPPING = [("trade_id", "long", "trade_id", "string"), ("trade_amount", "decimal", "trade_amount", "long")]
+
+
 CATALOG_TRADE_COPY_SQL = """
 SELECT CAST(trade_id AS VARCHAR) AS trade_id, CAST(trunc(trade_amount) AS BIGINT) AS trade_amount FROM trade_ledger
 """
@@ -249,13 +253,7 @@ def insert_trades(spark: SparkSession, table: str, mapped: DataFrame, rejects: s
     numbered = sorted_positions(ok, ["src_file", "line_no"], name="_n")
     rows = numbered.withColumn("trade_id", (F.lit(start) + F.col("_n") + 1).cast("bigint"))
     before = spark.table(table).count()
-    # insertInto matches by position, so columns are put in the table's order
-    # first; table columns the lines do not carry are left NULL.
-    target = spark.table(table).schema
-    rows.select(*[
-        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target
-    ]).write.insertInto(table)
-    spark.catalog.refreshTable(table)
+    insert_by_name(rows, table)
     after = spark.table(table).count()
     log.info("trade table %s: %d rows before, %d after", table, before, after)
     return spark.table(table).where(F.col("trade_id") > F.lit(start))

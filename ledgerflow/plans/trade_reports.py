@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.trades import MAIN_CCYS, map_trades
 from ledgerflow.functions.text import strip_spaces, to_amount, to_day_first_date
+from ledgerflow.operators.aggregate import group_aggregate
 from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
 from ledgerflow.plans.trade_sql import LATEST_TRADE_LINES_SQL, MAPPED_TRADE_ROWS_SQL
 from ledgerflow.session import read_table, run_folder
@@ -27,11 +28,7 @@ def mapped_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
 
 def trader_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traded amount per trader over all delivered lines (NULL trader is a group)."""
-    return (
-        mapped_lines(spark, data_dir)
-        .groupBy("trader_id")
-        .agg(F.sum("trade_amount").alias("sum_trade_amount"))
-    )
+    return group_aggregate(mapped_lines(spark, data_dir), ["trader_id"], [("trade_amount", "sum")])
 
 
 TRADER_TOTALS_SQL = f"""
