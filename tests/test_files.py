@@ -62,3 +62,13 @@ def test_bucketed_round_trip(spark, sf01):
     got = rows_of_spark(table.select(*fl.RAW_TRADE_COLUMNS))
     want = rows_of_spark(fl.read_table(spark, sf01, "trade_rows").select(*fl.RAW_TRADE_COLUMNS))
     assert got == want
+
+
+def test_one_file_per_folder_and_bucket(spark, sf01):
+    stats = fl.bucketed_trade_tables(spark, sf01).collect()
+    names = [t.name for t in spark.catalog.listTables() if t.name.startswith("trades_by_ccy_")]
+    table = spark.table(sorted(names)[-1])
+    per_pair = table.select("ccy", fl.bucket_id("guid", 5).alias("b"), F.col("_metadata.file_path").alias("f"))
+    worst = per_pair.groupBy("ccy", "b").agg(F.count_distinct("f").alias("n")).agg(F.max("n")).first()[0]
+    assert worst == 1
+    assert sum(r.rows for r in stats) == duck(sf01).execute("select count(*) from trade_rows").fetchone()[0]
