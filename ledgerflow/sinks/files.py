@@ -56,11 +56,12 @@ def write_csv_by_keys(
     """Write ``key=value`` folders.
 
     With ``partitions`` the rows are first spread round robin over that many tasks,
-    so each folder gets up to that many files; without it they are shuffled by
-    the keys, so each folder is written by one task. Files are cut at
-    ``max_records_per_file`` rows, so a hot key never produces one huge file.
+    so each folder gets up to that many files. Without it the rows are
+    rebalanced by the keys: adaptive execution merges small folders into one
+    task and splits a hot folder over several tasks (several files), so no task
+    writes a skewed share. Files are also cut at ``max_records_per_file`` rows.
     """
-    data = df.repartition(partitions) if partitions else df.repartition(*keys)
+    data = df.repartition(partitions) if partitions else df.hint("rebalance", *keys)
     write_csv(data, path, mode=mode, partition_by=keys,
               options={"maxRecordsPerFile": str(max_records_per_file)})
 
