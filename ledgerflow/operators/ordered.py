@@ -1,8 +1,8 @@
 """Operators that depend on row order: positions and forward fill.
 
 A DataFrame has no order, and a window without a partition runs in one task. These
-operators therefore require an order column (unique within each group) and work
-in blocks:
+operators therefore require a non-NULL order column (unique within each group) and
+work in blocks:
 
 1. Rows are cut into blocks of consecutive order values; a block holds a bounded
    number of rows, whatever the data size.
@@ -47,6 +47,16 @@ def with_blocks(df: DataFrame, order: str, rows_per_block: int) -> DataFrame:
     return df.withColumn("_block", F.expr(f"(`{order}` - {lo}L) div {width}L"))
 
 
+def _join_on(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a per-block summary back to its rows on ``keys``; NULL group values match each other."""
+    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") if c in keys else F.col(c) for c in summary.columns])
+    cond = None
+    for k in keys:
+        term = rows[k].eqNullSafe(renamed[f"_s_{k}"])
+        cond = term if cond is None else cond & term
+    return rows.join(renamed, cond).drop(*[f"_s_{k}" for k in keys])
+
+
 def positions(
     df: DataFrame,
     order: str,
@@ -61,7 +71,7 @@ def positions(
     before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     inner = Window.partitionBy(*groups, "_block").orderBy(order)
-    joined = blocked.join(summary.select(*groups, "_block", "_offset"), [*groups, "_block"])
+    joined = _join_on(blocked, summary.select(*groups, "_block", "_offset"), [*groups, "_block"])
     pos = (F.col("_offset") + F.row_number().over(inner) - 1).cast("bigint")
     return joined.withColumn(name, pos).drop("_block", "_offset")
 
@@ -130,7 +140,7 @@ def forward_fill(
         *groups, "_block",
         *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns],
     )
-    joined = blocked.join(carried, [*groups, "_block"])
+    joined = _join_on(blocked, carried, [*groups, "_block"])
     inner = Window.partitionBy(*groups, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(inner), F.col(f"_in_{c}")) for c in columns}
     out = joined.withColumns(filled)

@@ -58,3 +58,13 @@ def test_next_in_group_matches_sorted_successor(spark, data):
         ts = sorted(t for kk, t in data if kk == k)
         want += [(k, t, ts[i + 1] if i + 1 < len(ts) else None) for i, t in enumerate(ts)]
     assert got == sorted(want)
+
+
+def test_null_group_is_a_group(spark):
+    # Made-up rows: the group value NULL must be filled and numbered like any other group.
+    df = spark.createDataFrame([(None, 1, "a"), (None, 2, None), ("g", 3, None), ("g", 4, "b"), ("g", 5, None)],
+                               "g string, o long, v string")
+    filled = sorted((r.o, r.v) for r in forward_fill(df, ["v"], "o", groups=["g"], rows_per_block=1).collect())
+    assert filled == [(1, "a"), (2, "a"), (3, None), (4, "b"), (5, "b")]
+    numbered = sorted((r.o, r.p) for r in positions(df, "o", "p", groups=["g"], rows_per_block=2).collect())
+    assert numbered == [(1, 0), (2, 1), (3, 0), (4, 1), (5, 2)]
