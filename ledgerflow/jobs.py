@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "trades_by_region": trade_reports.trades_by_region,
     "approx_distinct_cpty": trade_reports.approx_distinct_cpty,
     "approx_amount_quantiles": trade_reports.approx_amount_quantiles,
+    "trader_limit_breaches": trade_reports.trader_limit_breaches,
     # Cleaning, validation and routing.
     "clean_trade_columns": trade_quality.clean_trade_columns,
     "dedupe_trades": trade_quality.dedupe_trades,

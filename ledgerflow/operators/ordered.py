@@ -184,3 +184,28 @@ def next_in_group(df: DataFrame, key: str, order: Sequence[str], value: str, nam
     joined = numbered.join(successor, "_pos", "left")
     same_key = F.col("_next_key").eqNullSafe(F.col(key))
     return joined.withColumn(name, F.when(same_key, F.col(name))).drop("_pos", "_next_key")
+
+
+def running_total(
+    df: DataFrame, value: str, order: Sequence[str], groups: Sequence[str], name: str,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add ``name``: the running sum of ``value`` (NULL as 0) within ``groups`` in ``order``.
+
+    Rows get dense global positions by (groups, order); positions are cut into
+    blocks of ``rows_per_block`` rows, each block's sum is taken, a window over
+    the block sums of a group gives each block its starting total, and a window
+    inside each block adds the rest. A group holding a third of the rows spans
+    many blocks, so no task sums it alone. Also adds ``_pos`` (the position).
+    """
+    groups = list(groups)
+    numbered = sorted_positions(df, [*groups, *order], name="_pos").withColumn(
+        "_block", F.expr(f"_pos div {int(rows_per_block)}L")
+    )
+    v = F.coalesce(F.col(value), F.lit(0))
+    sums = numbered.groupBy(*groups, "_block").agg(F.sum(v).alias("_bsum"))
+    before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("_start", F.coalesce(F.sum("_bsum").over(before), F.lit(0))).drop("_bsum")
+    joined = _join_on(numbered, offsets, [*groups, "_block"])
+    inner = Window.partitionBy(*groups, "_block").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn(name, F.col("_start") + F.sum(v).over(inner)).drop("_block", "_start")

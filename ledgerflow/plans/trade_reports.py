@@ -338,3 +338,52 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     q = F.percentile_approx(F.col("trade_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     agg = m.groupBy(F.col("trade_ccy").alias("ccy")).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("ccy", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+# --- daily limit breaches -------------------------------------------------------------
+
+# Daily amount per trader and currency above which a trade is reported.
+DEFAULT_DAILY_LIMIT = 1_000_000
+
+
+def trader_limit_breaches(spark: SparkSession, data_dir: str, limit: int = DEFAULT_DAILY_LIMIT) -> DataFrame:
+    """The first trade of each trader, trade date and currency whose running amount exceeds ``limit``.
+
+    Lines with a trader, date, currency and amount count, in delivery order
+    (landed_at, src_file, line_no); the running amount uses the skew-safe
+    blocked running total, and the first breaching line per group is chosen
+    with a grouped ``min_by``.
+    """
+    from ledgerflow.operators.ordered import running_total
+
+    m = mapped_lines(spark, data_dir, keep=("src_file", "line_no", "landed_at")).where(
+        F.col("trader_id").isNotNull() & F.col("trade_date").isNotNull()
+        & F.col("trade_ccy").isNotNull() & F.col("trade_amount").isNotNull()
+    )
+    groups = ["trader_id", "trade_date", "trade_ccy"]
+    running = running_total(m, "trade_amount", TRADE_LINE_ORDER, groups, "running_amount")
+    over = running.where(F.col("running_amount") > F.lit(limit))
+    first = over.groupBy(*groups).agg(
+        F.min_by(F.struct("src_file", "line_no", "trade_amount", "running_amount"), F.col("_pos")).alias("b")
+    )
+    return first.select(
+        *groups, "b.src_file", "b.line_no", "b.trade_amount",
+        F.col("b.running_amount").cast("decimal(28,2)").alias("running_amount"),
+        F.lit(limit).cast("decimal(28,2)").alias("daily_limit"),
+    )
+
+
+TRADER_LIMIT_BREACHES_SQL = f"""
+WITH m AS ({MAPPED_TRADE_ROWS_SQL}),
+r AS (SELECT *, sum(trade_amount) OVER (PARTITION BY trader_id, trade_date, trade_ccy
+                                        ORDER BY landed_at, src_file, line_no
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount,
+             row_number() OVER (PARTITION BY trader_id, trade_date, trade_ccy
+                                ORDER BY landed_at, src_file, line_no) AS k
+      FROM m WHERE trader_id IS NOT NULL AND trade_date IS NOT NULL AND trade_ccy IS NOT NULL
+               AND trade_amount IS NOT NULL)
+SELECT trader_id, trade_date, trade_ccy, src_file, line_no, trade_amount,
+       CAST(running_amount AS DECIMAL(28,2)) AS running_amount, CAST(1000000 AS DECIMAL(28,2)) AS daily_limit
+FROM r WHERE running_amount > 1000000
+QUALIFY row_number() OVER (PARTITION BY trader_id, trade_date, trade_ccy ORDER BY k) = 1
+"""

@@ -55,3 +55,21 @@ def test_quantiles_within_rank_tolerance(spark, sf01):
             target = math.ceil(q * n)
             positions = [i + 1 for i, a in enumerate(amounts) if a == v]
             assert positions and min(abs(p - target) for p in positions) <= tol
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_limit_breaches_match_duckdb_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(tr.trader_limit_breaches(spark, data_dir), data_dir, tr.TRADER_LIMIT_BREACHES_SQL)
+
+
+def test_running_total_small_blocks(spark):
+    from ledgerflow.operators.ordered import running_total
+    # Made-up rows: one large group spread over many blocks and a small one.
+    rows = [("a", i, float(i % 7)) for i in range(200)] + [("b", i, 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, o long, v double").repartition(3)
+    got = {(r.g, r.o): r.t for r in running_total(df, "v", ["o"], ["g"], "t", rows_per_block=16).collect()}
+    acc = {}
+    for g, o, v in sorted(rows):
+        acc[g] = acc.get(g, 0.0) + v
+        assert got[(g, o)] == acc[g]
