@@ -71,9 +71,21 @@ def read_json_array(spark: SparkSession, paths: str | Sequence[str], schema: T.S
     return spark.read.option("multiLine", "true").schema(schema).json(paths)
 
 
-def read_json_lines(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
-    """Read JSON Lines with a declared schema (no inference pass)."""
-    return spark.read.schema(schema).json(paths)
+def read_json_lines(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str | None = None,
+    sampling_ratio: float = 1.0,
+) -> DataFrame:
+    """Read JSON Lines: one object per line, nested objects as structs.
+
+    With ``schema`` there is no inference pass; without it Spark infers the
+    schema from a ``sampling_ratio`` share of the lines first (an extra scan).
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("samplingRatio", sampling_ratio)
+    return reader.json(paths)
 
 
 def with_line_positions(

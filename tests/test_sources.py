@@ -38,3 +38,17 @@ def test_line_positions_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i: i for i in range(20000)}
+
+
+def test_json_lines_inferred_with_nested_objects(spark):
+    from ledgerflow.sources.files import read_json_lines
+    root = run_folder(spark, "json_lines_test")
+    os.makedirs(_local(root), exist_ok=True)
+    # Made-up customer records, one JSON object per line, with a nested address.
+    with open(os.path.join(_local(root), "customers.ndjson"), "w", encoding="utf-8") as f:
+        f.write('{"first_name":"Ana","address":{"city":"Aarhus","zip":"08000"}}\n')
+        f.write('{"first_name":"Bo","address":{"city":"Odense","zip":"5000"},"vip":true}\n')
+    df = read_json_lines(spark, root)
+    assert df.schema["address"].dataType.simpleString() == "struct<city:string,zip:string>"
+    rows = sorted((r.first_name, r.address.zip, r.vip) for r in df.collect())
+    assert rows == [("Ana", "08000", None), ("Bo", "5000", True)]
