@@ -46,3 +46,20 @@ def uuid4(seed: int, row_id: Column) -> Column:
         F.substring(hi, 1, 8), F.lit("-"), F.substring(hi, 9, 4), F.lit("-4"), F.substring(hi, 13, 3),
         F.lit("-"), variant, F.substring(lo, 1, 3), F.lit("-"), F.substring(lo, 4, 12),
     )
+
+
+def key_uuid(*cols: Column) -> Column:
+    """A UUID-formatted key derived from source columns (md5 of their text).
+
+    The same source key always gives the same value, so reloading the same lines
+    replaces their items instead of adding new ones. Version and variant digits
+    are set as in a version-4 UUID.
+    """
+    # Parts are joined with the ASCII unit separator, which key text does not contain.
+    h = F.md5(F.concat_ws("\x1f", *[c.cast("string") for c in cols]))
+    variant = F.element_at(F.array(*[F.lit(c) for c in "89ab"]),
+                           (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4 + 1))
+    return F.concat(
+        F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-4"), F.substring(h, 14, 3),
+        F.lit("-"), variant, F.substring(h, 18, 3), F.lit("-"), F.substring(h, 21, 12),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.draws import key_uuid
 from ledgerflow.functions.trades import map_trades
 from ledgerflow.session import read_table, run_folder
 from ledgerflow.sinks.kv import FolderItemStore, write_items
@@ -15,10 +16,17 @@ KV_ITEM_SCHEMA = (
 )
 
 
-def keyed_items(lines: DataFrame) -> DataFrame:
-    """Cleaned lines (counterparty not mapped) under a new random version-4 UUID each."""
-    mapped = map_trades(lines).drop("counterparty_id")
-    return mapped.select(F.expr("uuid()").alias("trade_id"), *mapped.columns)
+def keyed_items(lines: DataFrame, repeatable: bool = False) -> DataFrame:
+    """Cleaned lines (counterparty not mapped) under a new random version-4 UUID each.
+
+    With ``repeatable`` the key is derived from the line's file and line number
+    instead, so loading the same delivery again replaces its items (exact copies
+    of a line then share one item).
+    """
+    mapped = map_trades(lines, keep=("src_file", "line_no"))
+    key = key_uuid(F.col("src_file"), F.col("line_no")) if repeatable else F.expr("uuid()")
+    return mapped.select(key.alias("trade_id"), *[c for c in mapped.columns
+                                                  if c not in ("src_file", "line_no", "counterparty_id")])
 
 
 # Write capacity of the key-value trade table (items per second) and the share a load may use.

@@ -41,3 +41,15 @@ def test_writers_stay_within_their_share(spark):
                 capacity_per_second=400.0, write_share=0.5)
     assert time.monotonic() - start >= 2.5
     assert spark.read.json(root).count() == 600
+
+
+def test_repeatable_keys(spark, sf001):
+    from ledgerflow.plans.kv import keyed_items
+    lines = kv.read_table(spark, sf001, "trade_rows")
+    a = {tuple(r) for r in keyed_items(lines, repeatable=True).collect()}
+    b = {tuple(r) for r in keyed_items(lines.repartition(5), repeatable=True).collect()}
+    assert a == b
+    pat = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert all(pat.match(r[0]) for r in a)
+    distinct_lines = duck(sf001).execute("select count(*) from (select distinct src_file, line_no from trade_rows)").fetchone()[0]
+    assert len({r[0] for r in a}) == distinct_lines
