@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "quotes_flatten": quotes.quotes_flatten,
     "quotes_daily_ohlc": quotes.quotes_daily_ohlc,
     "quote_spread_stats": quotes.quote_spread_stats,
+    "quote_gaps": quotes.quote_gaps,
     "load_trade_feed": feed.load_trade_feed,
     "late_feed_messages": feed.late_feed_messages,
     "discover_item_attributes": feed.discover_item_attributes,

@@ -123,3 +123,42 @@ def scan_quote_arrays(spark: SparkSession, root: str) -> DataFrame:
         F.col("pricedata").isNotNull().alias("has_pricedata"),
         *[F.col(f"pricedata.{f}").alias(f"pricedata_{f}") for f in price_fields],
     )
+
+
+# --- gaps in the quote stream ------------------------------------------------------------
+
+# Gap between consecutive quotes of a symbol, in minutes, above which it is reported.
+DEFAULT_GAP_MINUTES = 240
+
+
+def quote_gaps(spark: SparkSession, data_dir: str, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Per symbol and UTC day: consecutive distinct quote times more than ``gap_minutes`` apart.
+
+    Each quote time meets its successor through the skew-safe ordered join
+    (:func:`ledgerflow.operators.ordered.next_in_group`), so a symbol holding a
+    large share of the quotes is never gathered into one task.
+    """
+    from ledgerflow.operators.ordered import next_in_group
+
+    flat = flatten_quotes(read_table(spark, data_dir, "quotes")).where(F.col("quote_time").isNotNull())
+    times = flat.select(
+        "symbol", F.date_trunc("day", F.col("quote_time")).cast("timestamp_ntz").alias("day"), "quote_time"
+    ).distinct()
+    keyed = times.withColumn("_key", F.struct("symbol", "day"))
+    paired = next_in_group(keyed, "_key", ["quote_time"], "quote_time", "next_time")
+    minutes = (F.unix_micros(F.col("next_time").cast("timestamp")) - F.unix_micros(F.col("quote_time").cast("timestamp"))) / 60_000_000
+    return paired.where(F.col("next_time").isNotNull() & (minutes > gap_minutes)).select(
+        "symbol", "day", F.col("quote_time").alias("gap_start"), F.col("next_time").alias("gap_end"),
+        minutes.cast("double").alias("gap_minutes"),
+    )
+
+
+QUOTE_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT upper(symbol) AS symbol, date_trunc('day', {_QUOTE_TIME_SQL}) AS day,
+                  {_QUOTE_TIME_SQL} AS quote_time FROM quotes),
+n AS (SELECT *, lead(quote_time) OVER (PARTITION BY symbol, day ORDER BY quote_time) AS next_time
+      FROM t WHERE quote_time IS NOT NULL)
+SELECT symbol, day, quote_time AS gap_start, next_time AS gap_end,
+       CAST(epoch_us(next_time) - epoch_us(quote_time) AS DOUBLE) / 60000000 AS gap_minutes
+FROM n WHERE next_time IS NOT NULL AND (epoch_us(next_time) - epoch_us(quote_time)) / 60000000 > 240
+"""

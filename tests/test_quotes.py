@@ -31,3 +31,9 @@ def test_iso_parse_is_zone_independent(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [dt.datetime(2021, 1, 2, 3, 30), dt.datetime(2020, 12, 31, 20, 30), dt.datetime(2021, 3, 1),
                    None, None, None, None]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_quote_gaps_match_duckdb_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(qt.quote_gaps(spark, data_dir), data_dir, qt.QUOTE_GAPS_SQL)
