@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.feed import FEED_TRADE_SCHEMA, parse_feed, parse_message, trade_fields, variant_kind
+from ledgerflow.functions.feed import (
+    FEED_TRADE_SCHEMA, json_string, parse_feed, parse_message, trade_fields, variant_kind,
+)
 from ledgerflow.functions.text import to_amount, to_day_first_date
 from ledgerflow.operators.versions import latest_per_key, latest_trade_lines
 from ledgerflow.session import read_table, run_folder
@@ -226,3 +228,41 @@ SELECT coalesce(f.guid, l.guid) AS guid, f.feed_amount, l.file_amount,
             WHEN f.feed_amount = l.file_amount THEN 'match' ELSE 'differs' END AS status
 FROM f FULL OUTER JOIN l ON f.guid = l.guid
 """
+
+
+# --- latency per channel ---------------------------------------------------------------------
+
+def feed_latency_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and arrival day: messages, parsed and quarantined counts, and trade-to-arrival delay.
+
+    One pass over the feed: each line is parsed once, and the delay (whole days
+    from a valid dd-MM-yyyy trade date to the arrival date) is averaged and
+    maximised over the parsed messages that carry one. NULL channel is a group.
+    """
+    feed = _feed(spark, data_dir)
+    v = parse_message(F.col("line"))
+    staged = feed.select("channel", "arrived_at", v.alias("_v"))
+    day = to_day_first_date(json_string(F.col("_v"), "trade_date"), stripped=True)
+    delay = F.datediff(F.to_date("arrived_at"), F.to_date(day))
+    return staged.groupBy("channel", F.to_date("arrived_at").cast("timestamp_ntz").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("_v").alias("parsed"),
+        F.sum(F.col("_v").isNull().cast("bigint")).alias("quarantined"),
+        F.avg(delay).alias("avg_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
+FEED_LATENCY_BY_CHANNEL_SQL = f"""
+WITH p AS ({_PARSED_FEED_SQL}),
+d AS (SELECT feed_id, CASE WHEN regexp_full_match(trade_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                           THEN CAST(try_strptime(trade_date, '%d-%m-%Y') AS DATE) END AS day FROM p),
+j AS (SELECT t.channel, t.arrived_at,
+             CASE WHEN coalesce(json_valid(t.line), false) THEN json_type(t.line) = 'OBJECT' ELSE false END AS ok,
+             date_diff('day', d.day, CAST(t.arrived_at AS DATE)) AS delay
+      FROM trade_feed t LEFT JOIN d USING (feed_id))
+SELECT channel, CAST(CAST(arrived_at AS DATE) AS TIMESTAMP) AS arrival_day, count(*) AS messages,
+       count(*) FILTER (WHERE ok) AS parsed, count(*) FILTER (WHERE NOT ok) AS quarantined,
+       avg(delay) AS avg_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM j GROUP BY 1, 2
+"""

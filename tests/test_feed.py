@@ -64,3 +64,9 @@ def test_object_check_rejects_junk(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(parse_message(F.col("line")).isNotNull()).collect()]
     assert got == [True, True, False, False, False, False, False, False]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_latency_matches_duckdb_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(fd.feed_latency_by_channel(spark, data_dir), data_dir, fd.FEED_LATENCY_BY_CHANNEL_SQL)
