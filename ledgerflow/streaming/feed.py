@@ -78,9 +78,18 @@ _FIRST_SCHEMA = "feed_id long, ccy string, amount decimal(18,2)"
 
 
 def _first_line_delta(key: tuple, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per guid: keep its smallest-feed_id line in state and emit count/amount changes per currency."""
-    rows = pd.concat(list(groups), ignore_index=True)
-    best = rows.loc[rows["feed_id"].idxmin()]
+    """Per guid: keep its smallest-feed_id line in state and emit count/amount changes per currency.
+
+    The guid's rows arrive in Arrow-sized chunks; only the best row so far is
+    kept, so even a guid repeated millions of times needs constant memory.
+    """
+    best = None
+    for chunk in groups:
+        row = chunk.loc[chunk["feed_id"].idxmin()]
+        if best is None or row["feed_id"] < best["feed_id"]:
+            best = row
+    if best is None:
+        return
     new = (int(best["feed_id"]), best["ccy"], best["amount"])
     out = []
     if state.exists:
