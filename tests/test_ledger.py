@@ -50,3 +50,20 @@ def test_truncate_and_reload_twice_gives_same_rows(spark, sf01):
 def test_drift_matches_duckdb_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     check_against_sql(lg.ledger_drift_by_day(spark, data_dir), data_dir, lg.LEDGER_DRIFT_BY_DAY_SQL)
+
+
+def test_partitioned_import_adds_new_columns(spark):
+    from pyspark.sql import functions as F
+    out = run_folder(spark, "schema_evolution_test")
+    table = lg.table_name("evolving", out)
+    # Made-up rows: a first load, then a load that carries an extra column.
+    first = spark.createDataFrame([("g1", " EUR", "10.00")], "guid string, ccy string, amount string")
+    lg.append_partitioned_table(spark, first, table, f"{out}/t", "ccy")
+    second = spark.createDataFrame([("g2", " DKK", "5.00", "desk-1")], "guid string, ccy string, amount string, desk string")
+    lg.append_partitioned_table(spark, second, table, f"{out}/t", "ccy")
+    cols = spark.table(table).columns
+    assert set(cols) == {"guid", "amount", "desk", "ccy"}
+    rows = sorted((r.guid, r.ccy, r.desk) for r in spark.table(table).collect())
+    assert rows == [("g1", " EUR", None), ("g2", " DKK", "desk-1")]
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    assert parts == {"ccy= EUR", "ccy= DKK"}
