@@ -204,6 +204,21 @@ FROM r
 
 # --- list partitions ------------------------------------------------------------------
 
+def write_list_partitions(df: DataFrame, column: str, values: list[str], path: str, strict: bool = False) -> None:
+    """Write ``df`` into one ``part=<value>`` folder per listed value of ``column``.
+
+    Rows whose value is not listed (exactly, case and padding included) have no
+    partition: they land in the null partition, the reject output, or with
+    ``strict`` the write is refused before anything is written.
+    """
+    routed = df.withColumn("part", F.when(F.col(column).isin(*values), F.col(column)))
+    if strict:
+        unlisted = routed.where(F.col("part").isNull()).select(column).limit(5).collect()
+        if unlisted:
+            raise ValueError(f"values with no list partition, e.g. {[r[0] for r in unlisted]}")
+    routed.repartition("part").write.partitionBy("part").parquet(path)
+
+
 def list_partition_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route mapped lines to list partitions DKK, USD, SEK, EUR and GBP; others are rejected.
 
@@ -212,8 +227,7 @@ def list_partition_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "list_partition_routing")
     mapped = map_trades(_lines(spark, data_dir), keep=("src_file", "line_no"))
-    routed = mapped.withColumn("part", F.when(F.col("trade_ccy").isin(*LISTED_CCYS), F.col("trade_ccy")))
-    routed.repartition("part").write.partitionBy("part").parquet(out)
+    write_list_partitions(mapped, "trade_ccy", LISTED_CCYS, out)
     return spark.read.parquet(out).select("src_file", "line_no", *MAPPED_TRADE_COLUMNS, "part")
 
 

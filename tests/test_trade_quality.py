@@ -70,3 +70,14 @@ def test_repartition_report_is_balanced(spark, sf01):
     assert sum(sizes) == n
     inputs = tq._lines(spark, sf01).rdd.getNumPartitions()
     assert max(sizes) - min(sizes) <= 0.01 * n + inputs
+
+
+def test_strict_list_partitions_refuse_unlisted(spark):
+    from ledgerflow.session import run_folder
+    # Made-up rows: one listed and one unlisted currency.
+    df = spark.createDataFrame([("DKK", 1), ("usd", 2)], "ccy string, n int")
+    with pytest.raises(ValueError):
+        tq.write_list_partitions(df, "ccy", ["DKK", "USD"], run_folder(spark, "strict_parts"), strict=True)
+    out = run_folder(spark, "lenient_parts")
+    tq.write_list_partitions(df, "ccy", ["DKK", "USD"], out)
+    assert sorted((r.n, r.part) for r in spark.read.parquet(out).collect()) == [(1, "DKK"), (2, None)]
