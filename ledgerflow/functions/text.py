@@ -45,3 +45,12 @@ def to_day_first_date(c: Column | str, stripped: bool = False) -> Column:
     s = col_of(c) if stripped else strip_spaces(c)
     parsed = F.call_function("try_to_date", s, F.lit(DAY_FIRST_DATE_FORMAT))
     return F.when(s.rlike(DAY_FIRST_DATE_PATTERN), parsed.cast("timestamp_ntz"))
+
+
+def to_timestamp_or_null(c: Column | str, fmt: str, stripped: bool = False) -> Column:
+    """Text in datetime pattern ``fmt`` (e.g. 'dd-MM-yyyy HH:mm') to timestamp_ntz; NULL if it does not parse.
+
+    The text must match the whole pattern; impossible dates and times give NULL.
+    """
+    s = col_of(c) if stripped else strip_spaces(c)
+    return F.call_function("try_to_timestamp", s, F.lit(fmt)).cast("timestamp_ntz")

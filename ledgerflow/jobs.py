@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "cpty_current_state": counterparties.cpty_current_state,
     "cpty_history": counterparties.cpty_history,
     "cpty_exposure_by_ccy": counterparties.cpty_exposure_by_ccy,
+    "cpty_region_cleanup": counterparties.cpty_region_cleanup,
     "quotes_flatten": quotes.quotes_flatten,
     "quotes_daily_ohlc": quotes.quotes_daily_ohlc,
     "quote_spread_stats": quotes.quote_spread_stats,

@@ -150,3 +150,25 @@ FROM p LEFT JOIN c ON p.counterparty_id = c.cpty_id
 
 
 CPTY_EXPOSURE_BY_CCY_SQL = _exposure_sql()
+
+
+# --- region clean-up --------------------------------------------------------------------------
+
+def cpty_region_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparties whose region text differs from its canonical form (trimmed, upper case).
+
+    Works on the current master (after the change log), so fixes target what is
+    live; NULL regions are not reported.
+    """
+    current = cpty_current_state(spark, data_dir)
+    canonical = F.upper(F.trim(F.col("region")))
+    return current.where(F.col("region").isNotNull() & (F.col("region") != canonical)).select(
+        "cpty_id", "region", canonical.alias("canonical_region")
+    )
+
+
+CPTY_REGION_CLEANUP_SQL = f"""
+SELECT cpty_id, region, upper(trim(region, ' ')) AS canonical_region
+FROM ({CPTY_CURRENT_STATE_SQL})
+WHERE region IS NOT NULL AND region <> upper(trim(region, ' '))
+"""

@@ -47,3 +47,9 @@ def test_changes_apply_in_time_order(spark):
 def test_exposure_matches_duckdb_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     check_against_sql(cp.cpty_exposure_by_ccy(spark, data_dir), data_dir, cp.CPTY_EXPOSURE_BY_CCY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_region_cleanup_matches_duckdb_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(cp.cpty_region_cleanup(spark, data_dir), data_dir, cp.CPTY_REGION_CLEANUP_SQL)

@@ -11,3 +11,11 @@ def test_wall_clock_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == dt.datetime(2021, 6, 30, 12, 0, 0)
+
+
+def test_timestamp_or_null(spark):
+    from ledgerflow.functions.text import to_timestamp_or_null
+    # Made-up texts: valid, impossible and malformed date-times.
+    df = spark.createDataFrame([(" 05-03-2021 14:30",), ("31-04-2021 10:00",), ("5-3-21",), (None,)], "s string")
+    got = [r[0] for r in df.select(to_timestamp_or_null("s", "dd-MM-yyyy HH:mm")).collect()]
+    assert got == [dt.datetime(2021, 3, 5, 14, 30), None, None, None]
