@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import strip_spaces
 from ledgerflow.operators.aggregate import counted
 from ledgerflow.operators.ordered import positions, rows_at_positions
-from ledgerflow.session import read_table, run_folder
+from ledgerflow.session import read_table, run_folder, table_path
 from ledgerflow.sinks.files import write_single_csv
 from ledgerflow.sources.files import CSV_READ_OPTIONS
 
@@ -122,7 +122,7 @@ def erase_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = _accounts(spark, data_dir)
     requests = read_table(spark, data_dir, "erasure_requests")
     table = f"accounts_{out.rsplit('/', 1)[-1]}"
-    spark.catalog.createTable(table, path=f"{data_dir.rstrip('/')}/accounts.parquet", source="parquet")
+    spark.catalog.createTable(table, path=table_path(data_dir, "accounts"), source="parquet")
     source, before = counted(spark.table(table), "accounts_before")
     cleaned, after = counted(erase_requested(source, requests), "accounts_after")
     cleaned.write.parquet(f"{out}/accounts")

@@ -22,7 +22,7 @@ from ledgerflow.operators.validation import over_length_columns
 from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
 from ledgerflow.plans.trade_quality import DEFAULT_RUN_TIME, TRADE_TABLE_TEXT_LIMITS
 from ledgerflow.plans.trade_sql import MAPPED_TRADE_ROWS_SQL
-from ledgerflow.session import read_table, run_folder
+from ledgerflow.session import read_table, run_folder, table_path
 from ledgerflow.sinks.catalog import insert_by_name
 
 log = logging.getLogger(__name__)
@@ -141,7 +141,7 @@ def upsert_trades(spark: SparkSession, table: str, lines: DataFrame, folder: str
 def trade_upsert_merge(spark: SparkSession, data_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The trade table after merging the latest delivered version of each trade by guid."""
     out = run_folder(spark, "trade_upsert_merge")
-    table = register_table(spark, table_name("trade_ledger", out), f"{data_dir.rstrip('/')}/trade_ledger.parquet")
+    table = register_table(spark, table_name("trade_ledger", out), table_path(data_dir, "trade_ledger"))
     return upsert_trades(spark, table, read_table(spark, data_dir, "trade_rows"), f"{out}/v1", run_time)
 
 
@@ -212,7 +212,7 @@ def catalog_trade_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     and appended by column name, so the target's column order does not matter.
     """
     out = run_folder(spark, "catalog_trade_copy")
-    source = register_table(spark, table_name("trade", out), f"{data_dir.rstrip('/')}/trade_ledger.parquet")
+    source = register_table(spark, table_name("trade", out), table_path(data_dir, "trade_ledger"))
     target = table_name("trade_copy", out)
     spark.sql(f"CREATE TABLE {target} (trade_amount BIGINT, trade_id STRING) USING parquet LOCATION '{out}/copy'")
     insert_by_name(apply_mapping(spark.table(source), COPY_MAPPING), target)

@@ -8,15 +8,24 @@ folder, which is then also registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``; a local path without a scheme is made absolute."""
+    base = data_dir.rstrip("/")
+    if "://" not in base and not base.startswith("file:"):
+        base = os.path.abspath(base)
+    return f"{base}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def _is_local(spark: SparkSession) -> bool:
