@@ -124,27 +124,34 @@ def forward_fill(
     order: str,
     groups: Sequence[str] = (),
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    index_as: str | None = None,
 ) -> DataFrame:
     """Replace each NULL in ``columns`` with the nearest earlier non-NULL value of its group.
 
     Leading NULLs of a group stay NULL. The fill runs in blocks (see the module
     notes), so it matches a single ordered pass without one task per group.
+    With ``index_as`` the row's 0-based position in its group is added from the
+    same blocks, in the same pass.
     """
     groups = list(groups)
     blocked = with_blocks(df, order, rows_per_block)
-    summary = blocked.groupBy(*groups, "_block").agg(
-        *[_last_value(F.col(c), order).alias(f"_last_{c}") for c in columns]
-    )
+    aggs = [_last_value(F.col(c), order).alias(f"_last_{c}") for c in columns]
+    if index_as:
+        aggs.append(F.count(F.lit(1)).alias("_n"))
+    summary = blocked.groupBy(*groups, "_block").agg(*aggs)
     before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        *groups, "_block",
-        *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns],
-    )
+    carried_cols = [F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
+    if index_as:
+        carried_cols.append(F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    carried = summary.select(*groups, "_block", *carried_cols)
     joined = _join_on(blocked, carried, [*groups, "_block"])
     inner = Window.partitionBy(*groups, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(inner), F.col(f"_in_{c}")) for c in columns}
+    if index_as:
+        numbering = Window.partitionBy(*groups, "_block").orderBy(order)
+        filled[index_as] = (F.col("_offset") + F.row_number().over(numbering) - 1).cast("bigint")
     out = joined.withColumns(filled)
-    return out.drop("_block", *[f"_in_{c}" for c in columns])
+    return out.drop("_block", "_offset", *[f"_in_{c}" for c in columns])
 
 
 def sorted_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.operators.ordered import forward_fill, positions
+from ledgerflow.operators.ordered import forward_fill
 from ledgerflow.session import read_table, run_folder
 from ledgerflow.sinks.files import write_csv
 
@@ -28,9 +28,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_down_files(lines: DataFrame) -> DataFrame:
-    """Forward-fill every field down each file and number the lines of each file from 0."""
-    filled = forward_fill(lines, FIELDS, ORDER, groups=[FILE])
-    return positions(filled, ORDER, name="row_index", groups=[FILE])
+    """Forward-fill every field down each file and number the lines of each file from 0 (one pass)."""
+    return forward_fill(lines, FIELDS, ORDER, groups=[FILE], index_as="row_index")
 
 
 def fill_sparse_records(spark: SparkSession, data_dir: str) -> DataFrame:

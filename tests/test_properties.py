@@ -68,3 +68,16 @@ def test_null_group_is_a_group(spark):
     assert filled == [(1, "a"), (2, "a"), (3, None), (4, "b"), (5, "b")]
     numbered = sorted((r.o, r.p) for r in positions(df, "o", "p", groups=["g"], rows_per_block=2).collect())
     assert numbered == [(1, 0), (2, 1), (3, 0), (4, 1), (5, 2)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows, st.integers(1, 9))
+def test_fill_with_index_matches_separate_passes(spark, data, block):
+    df = spark.createDataFrame([(g, i * 7 + 3, a, b) for i, (g, a, b) in enumerate(data)],
+                               "g string, o long, a string, b string").repartition(3)
+    got = sorted(tuple(r) for r in forward_fill(df, ["a", "b"], "o", groups=["g"], rows_per_block=block,
+                                                index_as="ix").select("g", "o", "a", "b", "ix").collect())
+    keys = [(g, i * 7 + 3) for i, (g, _, _) in enumerate(data)]
+    ranks = {(g, o): sum(1 for gg, oo in keys if gg == g and oo < o) for g, o in keys}
+    want = sorted((g, o, a, b, ranks[(g, o)]) for g, o, a, b in _sequential_fill(data))
+    assert got == want
