@@ -19,6 +19,7 @@ from ledgerflow.jobs import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="ledgerflow", description="Run a ledgerflow job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <name>.parquet")

@@ -20,6 +20,7 @@ DAY_FIRST_DATE_FORMAT = "dd-MM-yyyy"
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

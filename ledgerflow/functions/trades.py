@@ -56,5 +56,6 @@ def export_trade_columns() -> dict[str, Column]:
 
 
 def map_for_export(lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Apply the export mapping, keeping ``keep`` columns in front."""
     exprs = export_trade_columns()
     return lines.select(*[F.col(k) for k in keep], *[e.alias(n) for n, e in exprs.items()])

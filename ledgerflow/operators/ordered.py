@@ -42,6 +42,7 @@ def block_width(df: DataFrame, order: str, rows_per_block: int) -> tuple[int, in
 
 
 def with_blocks(df: DataFrame, order: str, rows_per_block: int) -> DataFrame:
+    """Add ``_block``: consecutive ranges of ``order`` holding about ``rows_per_block`` rows each."""
     lo, width = block_width(df, order, rows_per_block)
     # Integer division keeps exact block numbers for order values beyond 2^53.
     return df.withColumn("_block", F.expr(f"(`{order}` - {lo}L) div {width}L"))

@@ -42,6 +42,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> str:
 
 
 def table_name(prefix: str, folder: str) -> str:
+    """A catalog table name unique to one run folder."""
     return f"{prefix}_{folder.rsplit('/', 1)[-1]}"
 
 
@@ -231,6 +232,7 @@ SELECT CAST(trade_id AS VARCHAR) AS trade_id, CAST(trunc(trade_amount) AS BIGINT
 # --- inserts into the catalog trade table ---------------------------------------------------
 
 def create_trade_table(spark: SparkSession, name: str, path: str) -> str:
+    """Create the catalog trade table at ``path`` if it does not exist yet."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING parquet LOCATION '{path}'")
     return name
 

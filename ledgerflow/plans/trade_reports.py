@@ -21,6 +21,7 @@ from ledgerflow.sinks.files import write_single_csv
 
 
 def mapped_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Delivered trade lines with the trade mapping, keeping ``keep`` columns in front."""
     return map_trades(read_table(spark, data_dir, "trade_rows"), keep=keep)
 
 

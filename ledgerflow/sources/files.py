@@ -24,6 +24,7 @@ CSV_READ_OPTIONS = {
 
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
+    """A schema of text columns with the given names."""
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 

@@ -25,6 +25,7 @@ CHANGE_SCHEMA = (
 
 
 def state_schema(key: str, fields: Sequence[str]) -> str:
+    """Schema of the upsert state: key, text fields, version of the last change and a delete flag."""
     cols = ", ".join(f"{f} string" for f in fields)
     return f"{key} bigint, {cols}, _at timestamp_ntz, _seq bigint, _deleted boolean"
 
