@@ -217,3 +217,33 @@ def running_total(
     joined = _join_on(numbered, offsets, [*groups, "_block"])
     inner = Window.partitionBy(*groups, "_block").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     return joined.withColumn(name, F.col("_start") + F.sum(v).over(inner)).drop("_block", "_start")
+
+
+def forward_fill_within(
+    df: DataFrame,
+    columns: Sequence[str],
+    order: str,
+    restart_on: str,
+    groups: Sequence[str] = (),
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    segment_as: str = "_segment_start",
+) -> DataFrame:
+    """Forward-fill ``columns`` only within segments that start where ``restart_on`` is not NULL.
+
+    Each value is filled down its group together with the order value it came
+    from, and kept only if it came from the current segment, so the whole job is
+    one blocked fill with no window per segment. Rows before a group's first
+    segment start keep their values. Adds ``segment_as``: the order value of the
+    segment's first row (NULL before the first segment).
+    """
+    tagged = df.withColumns({
+        f"_v_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("at"), F.col(c).alias("v")))
+        for c in columns
+    }).withColumn("_seg", F.when(F.col(restart_on).isNotNull(), F.col(order)))
+    filled = forward_fill(tagged, ["_seg", *[f"_v_{c}" for c in columns]], order, groups, rows_per_block)
+    start = F.col("_seg")
+    values = {
+        c: F.when(start.isNull(), F.col(c)).when(F.col(f"_v_{c}.at") >= start, F.col(f"_v_{c}.v"))
+        for c in columns
+    }
+    return filled.withColumns(values).withColumnRenamed("_seg", segment_as).drop(*[f"_v_{c}" for c in columns])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.operators.ordered import forward_fill
+from ledgerflow.operators.ordered import forward_fill, forward_fill_within
 from ledgerflow.session import read_table, run_folder
 from ledgerflow.sinks.files import write_csv
 
@@ -60,23 +60,14 @@ def _with_record_start(lines: DataFrame) -> DataFrame:
 
 
 def fill_within_records(lines: DataFrame) -> DataFrame:
-    """Forward-fill fields within each record only.
+    """Forward-fill fields within each record only (a record starts where c0 is set).
 
-    Each field is filled down the file together with the line it came from; a
-    filled value is kept only if that line belongs to the current record. This
-    gives per-record filling from the same blocked pass, with no window per record.
+    Uses the segment-aware fill, so a record never inherits a value from the one
+    before and no window ever holds a whole record.
     """
-    tagged = lines.withColumns({
-        f"_v_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col(ORDER).alias("at"), F.col(c).alias("v")))
-        for c in FIELDS
-    }).withColumn("_rec", F.when(F.col("c0").isNotNull(), F.struct(F.col(ORDER).alias("at"), F.col("c0").alias("id"))))
-    filled = forward_fill(tagged, ["_rec", *[f"_v_{c}" for c in FIELDS]], ORDER, groups=[FILE])
-    start = F.col("_rec.at")
-    out = {
-        c: F.when(start.isNull(), F.col(c)).when(F.col(f"_v_{c}.at") >= start, F.col(f"_v_{c}.v"))
-        for c in FIELDS
-    }
-    return filled.withColumns(out).withColumn("record_id", F.col("_rec.id"))
+    filled = forward_fill_within(lines, FIELDS, ORDER, restart_on="c0", groups=[FILE], segment_as="_start")
+    # c0 is filled within its record, so it carries the record's id on every line.
+    return filled.withColumn("record_id", F.when(F.col("_start").isNotNull(), F.col("c0"))).drop("_start")
 
 
 def fill_sparse_by_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,14 @@ def test_fill_with_index_matches_separate_passes(spark, data, block):
     ranks = {(g, o): sum(1 for gg, oo in keys if gg == g and oo < o) for g, o in keys}
     want = sorted((g, o, a, b, ranks[(g, o)]) for g, o, a, b in _sequential_fill(data))
     assert got == want
+
+
+def test_fill_within_segments(spark):
+    from ledgerflow.operators.ordered import forward_fill_within
+    # Made-up rows: two segments started by 'k'; row 1 comes before any segment.
+    rows = [(1, None, "x"), (2, "A", None), (3, None, None), (4, None, "y"), (5, "B", None), (6, None, None)]
+    df = spark.createDataFrame(rows, "o long, k string, v string")
+    got = sorted(tuple(r) for r in forward_fill_within(df, ["k", "v"], "o", "k", rows_per_block=2)
+                 .select("o", "k", "v", "_segment_start").collect())
+    assert got == [(1, None, "x", None), (2, "A", None, 2), (3, "A", None, 2), (4, "A", "y", 2),
+                   (5, "B", None, 5), (6, "B", None, 5)]
