@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpoints and idempotent micro-batch sinks."""
