@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.draws import key_uuid
 from ledgerflow.functions.trades import map_trades
 from ledgerflow.session import read_table, run_folder
-from ledgerflow.sinks.kv import FolderItemStore, write_items
+from ledgerflow.sinks.kv import FolderItemStore, read_items, write_items
 
 KV_ITEM_SCHEMA = (
     "trade_id string, trade_type string, trade_amount decimal(18,2), trade_ccy string, "
@@ -50,4 +50,4 @@ def trades_to_kv_items(
     store_root = f"{out}/store"
     write_items(items, "trade_id", lambda: FolderItemStore(store_root), writers=6,
                 capacity_per_second=capacity_per_second, write_share=write_share)
-    return spark.read.schema(KV_ITEM_SCHEMA).json(store_root)
+    return read_items(spark, store_root, KV_ITEM_SCHEMA, "trade_id")

@@ -76,3 +76,19 @@ def write_items(
             store.put(writer, n, batch)
 
     docs.repartition(writers, "_k").foreachPartition(run)
+
+
+def read_items(spark, root: str, schema: str, key: str) -> DataFrame:
+    """The items of a folder store, one per key: the most recently written segment wins.
+
+    This is the store's replace-by-key rule applied on read, so writing an item
+    again (a reload with repeatable keys) replaces it rather than adding one.
+    """
+    raw = spark.read.schema(schema).json(root).withColumns({
+        "_written": F.col("_metadata.file_modification_time"), "_segment": F.col("_metadata.file_name"),
+    })
+    latest = raw.groupBy(key).agg(
+        F.max_by(F.struct(*[c for c in raw.columns if c not in (key, "_written", "_segment")]),
+                 F.struct("_written", "_segment")).alias("_item")
+    )
+    return latest.select(key, "_item.*")

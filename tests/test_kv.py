@@ -53,3 +53,16 @@ def test_repeatable_keys(spark, sf001):
     assert all(pat.match(r[0]) for r in a)
     distinct_lines = duck(sf001).execute("select count(*) from (select distinct src_file, line_no from trade_rows)").fetchone()[0]
     assert len({r[0] for r in a}) == distinct_lines
+
+
+def test_rewriting_a_key_replaces_the_item(spark):
+    import time
+    from ledgerflow.sinks.kv import read_items
+    root = run_folder(spark, "kv_replace_test")
+    store = FolderItemStore(root)
+    # Made-up items: k1 written by two loads with different values.
+    store.put(0, 0, [("k1", '{"trade_id":"k1","n":1}'), ("k2", '{"trade_id":"k2","n":2}')])
+    time.sleep(1.1)
+    store.put(1, 0, [("k1", '{"trade_id":"k1","n":9}')])
+    got = sorted(tuple(r) for r in read_items(spark, root, "trade_id string, n int", "trade_id").collect())
+    assert got == [("k1", 9), ("k2", 2)]
