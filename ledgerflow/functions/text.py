@@ -42,10 +42,15 @@ def to_int(c: Column | str, stripped: bool = False, type_: str = "int") -> Colum
 
 
 def to_day_first_date(c: Column | str, stripped: bool = False) -> Column:
-    """dd-MM-yyyy text to a midnight timestamp_ntz; impossible dates give NULL."""
+    """dd-MM-yyyy text to a midnight timestamp_ntz; impossible dates give NULL.
+
+    The parsed date must format back to the same text, so a lenient parser
+    setting cannot roll 30-02 over into March.
+    """
     s = col_of(c) if stripped else strip_spaces(c)
     parsed = F.call_function("try_to_date", s, F.lit(DAY_FIRST_DATE_FORMAT))
-    return F.when(s.rlike(DAY_FIRST_DATE_PATTERN), parsed.cast("timestamp_ntz"))
+    exact = F.date_format(parsed, DAY_FIRST_DATE_FORMAT) == s
+    return F.when(s.rlike(DAY_FIRST_DATE_PATTERN) & exact, parsed.cast("timestamp_ntz"))
 
 
 def to_timestamp_or_null(c: Column | str, fmt: str, stripped: bool = False) -> Column:
