@@ -173,6 +173,49 @@ FROM erasure_requests r
 """
 
 
+def account_balance_by_ccy_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account rows and balances per currency before and after erasing every requested id.
+
+    Confirms that an erasure run removed only the requested holders: per currency
+    (spaces stripped, upper case; NULL kept as its own group) the rows and summed
+    balance before, after, and erased. NULL balances count as rows but add nothing.
+    Rows are first reduced to one per (personal id, currency) with map-side partial
+    sums, so an id holding a large share of the rows costs one row per task in the
+    shuffle; the distinct requested ids then mark each reduced row as erased or kept.
+    """
+    ccy = F.upper(strip_spaces("ccy"))
+    per_id = _accounts(spark, data_dir).groupBy(strip_spaces("cpr").alias("key"), ccy.alias("ccy")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("balance").alias("_balance")
+    )
+    requested = requested_ids(read_table(spark, data_dir, "erasure_requests")).withColumn("_erased", F.lit(True))
+    marked = per_id.join(requested, "key", "left").withColumn("_erased", F.coalesce("_erased", F.lit(False)))
+
+    def total(c: str, erased: bool | None) -> Column:
+        picked = F.col(c) if erased is None else F.when(F.col("_erased") == F.lit(erased), F.col(c))
+        return F.coalesce(F.sum(picked), F.lit(0)).cast("bigint")
+
+    return marked.groupBy("ccy").agg(
+        total("_rows", None).alias("rows_before"), total("_balance", None).alias("balance_before"),
+        total("_rows", False).alias("rows_after"), total("_balance", False).alias("balance_after"),
+        total("_rows", True).alias("rows_erased"), total("_balance", True).alias("balance_erased"),
+    )
+
+
+ACCOUNT_BALANCE_BY_CCY_AFTER_ERASURE_SQL = """
+WITH a AS (
+  SELECT upper(trim(ccy, ' ')) AS ccy, balance,
+         EXISTS (SELECT 1 FROM erasure_requests r WHERE trim(r.cpr, ' ') = trim(x.cpr, ' ')) AS erased
+  FROM accounts x)
+SELECT ccy,
+       count(*) AS rows_before, coalesce(sum(balance), 0)::BIGINT AS balance_before,
+       count(*) FILTER (WHERE NOT erased) AS rows_after,
+       coalesce(sum(balance) FILTER (WHERE NOT erased), 0)::BIGINT AS balance_after,
+       count(*) FILTER (WHERE erased) AS rows_erased,
+       coalesce(sum(balance) FILTER (WHERE erased), 0)::BIGINT AS balance_erased
+FROM a GROUP BY ccy
+"""
+
+
 # --- id formats -------------------------------------------------------------------------
 
 def standard_cpr(c: Column) -> Column:

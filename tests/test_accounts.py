@@ -11,6 +11,7 @@ CASES = [
     (ac.erase_personal_data, ac.ERASE_PERSONAL_DATA_SQL),
     (ac.erasure_audit, ac.ERASURE_AUDIT_SQL),
     (ac.normalize_cpr, ac.NORMALIZE_CPR_SQL),
+    (ac.account_balance_by_ccy_after_erasure, ac.ACCOUNT_BALANCE_BY_CCY_AFTER_ERASURE_SQL),
     (ac.shared_cpr_accounts, ac.SHARED_CPR_ACCOUNTS_SQL),
 ]
 
@@ -72,3 +73,27 @@ def test_erasure_law(spark, sf01):
                                                   ac.read_table(spark, sf01, "erasure_requests")),
                                ac.read_table(spark, sf01, "erasure_requests")).count()
     assert again == kept
+
+
+def test_balances_after_erasure_by_brute_force(spark, tmp_path):
+    # Made-up accounts: one id holds most rows, a padded request, NULL ccy and balance.
+    accounts = [("01-01-01-0001", 10, " eur", 1, i) for i in range(40)]
+    accounts += [("02-02-02-0002", 5, "EUR", 2, 100), ("02-02-02-0002", None, "DKK", 2, 101),
+                 (" 03-03-03-0003", 7, None, 3, 102), ("04-04-04-0004", 1, "DKK", 4, 103)]
+    requests = [(1, " 01-01-01-0001", "asked", None), (2, "03-03-03-0003 ", None, None),
+                (3, "01-01-01-0001", "again", None), (4, "99-99-99-9999", "unknown", None)]
+    spark.createDataFrame(accounts, ac.ACCOUNT_SCHEMA).write.parquet(str(tmp_path / "accounts.parquet"))
+    spark.createDataFrame(
+        requests, "request_id bigint, cpr string, reason string, requested_at timestamp_ntz"
+    ).write.parquet(str(tmp_path / "erasure_requests.parquet"))
+    erased = {r[1].strip(" ") for r in requests}
+    want = {}
+    for cpr, balance, ccy, _, _ in accounts:
+        key = ccy.strip(" ").upper() if ccy is not None else None
+        t = want.setdefault(key, [0] * 6)
+        gone = cpr.strip(" ") in erased
+        for i in (0, 4 if gone else 2):
+            t[i] += 1
+            t[i + 1] += balance or 0
+    got = {r[0]: list(r[1:]) for r in ac.account_balance_by_ccy_after_erasure(spark, str(tmp_path)).collect()}
+    assert got == want
