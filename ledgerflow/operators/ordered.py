@@ -185,13 +185,25 @@ def next_in_group(df: DataFrame, key: str, order: Sequence[str], value: str, nam
     meets its successor through an equi-join on the unique position, which has
     no hot key. No window holds a whole group.
     """
+    return _neighbour_in_group(df, key, order, value, name, 1)
+
+
+def previous_in_group(df: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the previous row of the same ``key`` in ``order`` (NULL for the first).
+
+    The mirror of :func:`next_in_group`, with the same skew-safe numbering and join.
+    """
+    return _neighbour_in_group(df, key, order, value, name, -1)
+
+
+def _neighbour_in_group(df: DataFrame, key: str, order: Sequence[str], value: str, name: str, step: int) -> DataFrame:
     numbered = sorted_positions(df, [key, *order], name="_pos")
-    successor = numbered.select(
-        F.col(key).alias("_next_key"), (F.col("_pos") - 1).alias("_pos"), F.col(value).alias(name)
+    neighbour = numbered.select(
+        F.col(key).alias("_nb_key"), (F.col("_pos") - step).alias("_pos"), F.col(value).alias(name)
     )
-    joined = numbered.join(successor, "_pos", "left")
-    same_key = F.col("_next_key").eqNullSafe(F.col(key))
-    return joined.withColumn(name, F.when(same_key, F.col(name))).drop("_pos", "_next_key")
+    joined = numbered.join(neighbour, "_pos", "left")
+    same_key = F.col("_nb_key").eqNullSafe(F.col(key))
+    return joined.withColumn(name, F.when(same_key, F.col(name))).drop("_pos", "_nb_key")
 
 
 def running_total(

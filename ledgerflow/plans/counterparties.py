@@ -67,6 +67,58 @@ FROM n WHERE op <> 'D'
 # --- incremental copy by key --------------------------------------------------------
 
 # Widths of the counterparty table's text columns.
+def cpty_change_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes in the counterparty log that do not fit the id's state just before them.
+
+    A change applies a full image, so an id exists after an insert or update and
+    not after a delete; before its first change it exists if the master holds it.
+    Flags: ``insert_of_existing`` (insert of an id that exists),
+    ``update_of_missing`` and ``delete_of_missing`` (update or delete of an id
+    that does not exist, never created or already deleted). Exact copies count
+    once; operations other than I, U, D (any case) are left out. Each change meets
+    its predecessor through a position join, so a hot id is never one task's group.
+    """
+    from ledgerflow.operators.changelog import normalized_changes
+    from ledgerflow.operators.ordered import previous_in_group
+
+    changes = normalized_changes(read_table(spark, data_dir, "cpty_updates")).select(
+        "change_id", "cpty_id", "op", "changed_at"
+    ).distinct()
+    state = F.struct(F.col("op").alias("op"), F.col("change_id").alias("change_id"))
+    paired = previous_in_group(changes.withColumn("_state", state), "cpty_id", ["changed_at", "change_id"],
+                               "_state", "_prev")
+    master = read_table(spark, data_dir, "counterparties").select("cpty_id").distinct().withColumn("in_master", F.lit(True))
+    joined = paired.join(master, "cpty_id", "left").withColumn("in_master", F.coalesce("in_master", F.lit(False)))
+    existed = F.when(F.col("_prev").isNotNull(), F.col("_prev.op") != F.lit("D")).otherwise(F.col("in_master"))
+    anomaly = (
+        F.when((F.col("op") == "I") & existed, F.lit("insert_of_existing"))
+        .when((F.col("op") == "U") & ~existed, F.lit("update_of_missing"))
+        .when((F.col("op") == "D") & ~existed, F.lit("delete_of_missing"))
+    )
+    return joined.select(
+        "change_id", "cpty_id", "op", "changed_at", anomaly.alias("anomaly"),
+        F.col("_prev.change_id").alias("previous_change_id"), "in_master",
+    ).where(F.col("anomaly").isNotNull())
+
+
+CPTY_CHANGE_ANOMALIES_SQL = """
+WITH c AS (SELECT DISTINCT change_id, cpty_id, upper(op) AS op, changed_at
+           FROM cpty_updates WHERE upper(op) IN ('I', 'U', 'D')),
+p AS (SELECT *, lag(op) OVER w AS prev_op, lag(change_id) OVER w AS previous_change_id,
+             row_number() OVER w > 1 AS has_prev
+      FROM c WINDOW w AS (PARTITION BY cpty_id ORDER BY changed_at ASC NULLS FIRST, change_id ASC NULLS FIRST)),
+e AS (SELECT p.*, m.cpty_id IS NOT NULL AS in_master,
+             CASE WHEN has_prev THEN prev_op <> 'D' ELSE m.cpty_id IS NOT NULL END AS existed
+      FROM p LEFT JOIN (SELECT DISTINCT cpty_id FROM counterparties) m ON p.cpty_id = m.cpty_id),
+a AS (SELECT change_id, cpty_id, op, changed_at,
+             CASE WHEN op = 'I' AND existed THEN 'insert_of_existing'
+                  WHEN op = 'U' AND NOT existed THEN 'update_of_missing'
+                  WHEN op = 'D' AND NOT existed THEN 'delete_of_missing' END AS anomaly,
+             previous_change_id, in_master FROM e)
+SELECT * FROM a WHERE anomaly IS NOT NULL
+"""
+
+
 COUNTERPARTY_TEXT_LIMITS = [("shortname", 30), ("fullname", 100), ("extid", 50)]
 
 

@@ -1,9 +1,10 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerflow.session import shared_root
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -21,8 +22,9 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerflow-test-"))
+    # Jobs keep their outputs under spark.checkpoint.dir; a local session without
+    # the setting gets a fresh temporary folder.
+    shared_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -8,6 +8,7 @@ from tests.oracle import check_against_sql
 CASES = [
     (cp.cpty_current_state, cp.CPTY_CURRENT_STATE_SQL),
     (cp.cpty_history, cp.CPTY_HISTORY_SQL),
+    (cp.cpty_change_anomalies, cp.CPTY_CHANGE_ANOMALIES_SQL),
 ]
 
 
@@ -53,3 +54,26 @@ def test_exposure_matches_duckdb_sql(spark, request, which):
 def test_region_cleanup_matches_duckdb_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     check_against_sql(cp.cpty_region_cleanup(spark, data_dir), data_dir, cp.CPTY_REGION_CLEANUP_SQL)
+
+
+def test_change_anomalies_on_made_up_log(spark, tmp_path):
+    from pyspark.sql import functions as F
+    # Made-up master and change log; id 1 holds many updates in a row.
+    spark.createDataFrame([(1, "a"), (2, "b")], "cpty_id bigint, short_name string").write.parquet(
+        str(tmp_path / "counterparties.parquet"))
+    rows = [(100 + i, 1, "U", f"2021-02-{i + 1:02d} 00:00:00") for i in range(20)]
+    rows += [(200, 1, "i", "2021-03-01 00:00:00"),  # insert of an existing id
+             (201, 2, "D", "2021-03-01 00:00:00"), (202, 2, "U", "2021-03-02 00:00:00"),  # update after delete
+             (203, 2, "D", "2021-03-02 00:00:00"),  # same time, later change id: the update re-created it
+             (204, 3, "U", "2021-03-01 00:00:00"),  # update of an id never created
+             (205, 4, "D", "2021-03-01 00:00:00"), (206, 4, "D", "2021-03-02 00:00:00"),  # never created, deleted twice
+             (205, 4, "D", "2021-03-01 00:00:00"),  # exact copy counts once
+             (207, 5, "X", "2021-03-01 00:00:00")]  # unknown operation left out
+    (spark.createDataFrame(rows, "change_id bigint, cpty_id bigint, op string, changed_at string")
+     .withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
+     .write.parquet(str(tmp_path / "cpty_updates.parquet")))
+    got = sorted((r.change_id, r.anomaly, r.previous_change_id, r.in_master)
+                 for r in cp.cpty_change_anomalies(spark, str(tmp_path)).collect())
+    assert got == [(200, "insert_of_existing", 119, True), (202, "update_of_missing", 201, True),
+                   (204, "update_of_missing", None, False), (205, "delete_of_missing", None, False),
+                   (206, "delete_of_missing", 205, False)]

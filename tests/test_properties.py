@@ -60,6 +60,19 @@ def test_next_in_group_matches_sorted_successor(spark, data):
     assert got == sorted(want)
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.integers(0, 30)), min_size=1, max_size=50, unique=True))
+def test_previous_in_group_matches_sorted_predecessor(spark, data):
+    from ledgerflow.operators.ordered import previous_in_group
+    df = spark.createDataFrame(data, "k long, t long").repartition(4)
+    got = sorted((r.k, r.t, r.prv) for r in previous_in_group(df, "k", ["t"], "t", "prv").collect())
+    want = []
+    for k in {k for k, _ in data}:
+        ts = sorted(t for kk, t in data if kk == k)
+        want += [(k, t, ts[i - 1] if i > 0 else None) for i, t in enumerate(ts)]
+    assert got == sorted(want)
+
+
 def test_null_group_is_a_group(spark):
     # Made-up rows: the group value NULL must be filled and numbered like any other group.
     df = spark.createDataFrame([(None, 1, "a"), (None, 2, None), ("g", 3, None), ("g", 4, "b"), ("g", 5, None)],
