@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     # Cleaning, validation and routing.
     "clean_trade_columns": trade_quality.clean_trade_columns,
     "dedupe_trades": trade_quality.dedupe_trades,
+    "trade_corrections": trade_quality.trade_corrections,
     "quarantine_bad_trades": trade_quality.quarantine_bad_trades,
     "file_quality_report": trade_quality.file_quality_report,
     "conform_trades_to_ddl": trade_quality.conform_trades_to_ddl,

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import wall_clock
-from ledgerflow.functions.text import strip_spaces, to_day_first_date
+from ledgerflow.functions.text import strip_spaces, to_amount, to_day_first_date
 from ledgerflow.functions.trades import (
     LISTED_CCYS, MAPPED_TRADE_COLUMNS, RAW_TRADE_COLUMNS, map_trades, mapped_trade_columns,
 )
 from ledgerflow.operators.validation import failed_checks, over_length_columns, too_long
-from ledgerflow.operators.versions import latest_trade_lines
+from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
 from ledgerflow.plans.trade_sql import LATEST_TRADE_LINES_SQL, MAPPED_TRADE_ROWS_SQL
 from ledgerflow.session import read_table, run_folder
 
@@ -76,6 +76,56 @@ SELECT guid, trade_type, trade_amount, trade_ccy, trade_date, trader_id, counter
 """
 
 
+# --- corrections ----------------------------------------------------------------------
+
+def trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades delivered with more than one amount: the first and the latest amount and the change.
+
+    Amounts are compared as delivered text with spaces stripped; a NULL amount is a
+    value of its own. Lines without a guid are not trades and are left out. First
+    and latest follow delivery order (landing time, file, line). Everything is one
+    grouped aggregate per guid, combined map-side, so a guid delivered a great many
+    times costs one partial row per input partition. ``amount_change`` is the
+    latest parsed amount minus the first, NULL where either does not parse.
+    """
+    amount = strip_spaces("amount")
+    delivery = F.struct(*[F.col(c) for c in TRADE_LINE_ORDER])
+    line = F.struct(amount.alias("amount"), F.col("landed_at"))
+    per_guid = _lines(spark, data_dir).where(F.col("guid").isNotNull()).groupBy("guid").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        (F.count_distinct(amount) + F.max(F.when(amount.isNull(), 1).otherwise(0))).alias("amount_versions"),
+        F.min_by(line, delivery).alias("_first"),
+        F.max_by(line, delivery).alias("_latest"),
+    )
+    return per_guid.where(F.col("amount_versions") >= 2).select(
+        "guid", "deliveries", "amount_versions",
+        F.col("_first.amount").alias("first_amount"), F.col("_latest.amount").alias("latest_amount"),
+        (to_amount("_latest.amount", stripped=True) - to_amount("_first.amount", stripped=True)).alias("amount_change"),
+        F.col("_first.landed_at").alias("first_landed_at"), F.col("_latest.landed_at").alias("latest_landed_at"),
+    )
+
+
+TRADE_CORRECTIONS_SQL = r"""
+WITH l AS (SELECT guid, trim(amount, ' ') AS a, landed_at, src_file, line_no FROM trade_rows WHERE guid IS NOT NULL),
+g AS (SELECT guid, count(*) AS deliveries,
+             count(DISTINCT a) + max(CASE WHEN a IS NULL THEN 1 ELSE 0 END) AS amount_versions
+      FROM l GROUP BY guid),
+f AS (SELECT guid, a AS first_amount, landed_at AS first_landed_at FROM l
+      QUALIFY row_number() OVER (PARTITION BY guid ORDER BY landed_at, src_file, line_no) = 1),
+t AS (SELECT guid, a AS latest_amount, landed_at AS latest_landed_at FROM l
+      QUALIFY row_number() OVER (PARTITION BY guid ORDER BY landed_at DESC, src_file DESC, line_no DESC) = 1),
+p AS (SELECT g.*, first_amount, latest_amount, first_landed_at, latest_landed_at,
+             CASE WHEN regexp_full_match(latest_amount, '-?[0-9]+(\.[0-9]{1,2})?')
+                  THEN TRY_CAST(latest_amount AS DECIMAL(18,2)) END AS la,
+             CASE WHEN regexp_full_match(first_amount, '-?[0-9]+(\.[0-9]{1,2})?')
+                  THEN TRY_CAST(first_amount AS DECIMAL(18,2)) END AS fa
+      FROM g JOIN f USING (guid) JOIN t USING (guid))
+SELECT guid, deliveries, amount_versions, first_amount, latest_amount, la - fa AS amount_change,
+       first_landed_at, latest_landed_at
+FROM p WHERE amount_versions >= 2
+"""
+
+
 # --- quarantine -----------------------------------------------------------------------
 
 def quarantine_checks():

@@ -9,6 +9,7 @@ from tests.oracle import check_against_sql, duck, rows_of_spark
 CASES = [
     (tq.clean_trade_columns, tq.CLEAN_TRADE_COLUMNS_SQL),
     (tq.dedupe_trades, tq.DEDUPE_TRADES_SQL),
+    (tq.trade_corrections, tq.TRADE_CORRECTIONS_SQL),
     (tq.quarantine_bad_trades, tq.QUARANTINE_BAD_TRADES_SQL),
     (tq.file_quality_report, tq.FILE_QUALITY_REPORT_SQL),
     (tq.conform_trades_to_ddl, tq.CONFORM_TRADES_TO_DDL_SQL),
@@ -81,3 +82,34 @@ def test_strict_list_partitions_refuse_unlisted(spark):
     out = run_folder(spark, "lenient_parts")
     tq.write_list_partitions(df, "ccy", ["DKK", "USD"], out)
     assert sorted((r.n, r.part) for r in spark.read.parquet(out).collect()) == [(1, "DKK"), (2, None)]
+
+
+def test_corrections_by_brute_force(spark, tmp_path):
+    import datetime as dt
+    # Made-up trade lines: guid "a" is resent often and corrected twice, "b" loses its
+    # amount, "c" is only copied, and a line without a guid is not a trade.
+    day = dt.datetime(2021, 3, 1)
+    lines = [("a", " 100", f"f{i:02d}.csv", 2, day + dt.timedelta(days=i)) for i in range(12)]
+    lines += [("a", " 250.50", "f20.csv", 2, day + dt.timedelta(days=20)),
+              ("a", "100 ", "f21.csv", 3, day + dt.timedelta(days=21)),
+              ("b", " 7", "g1.csv", 2, day), ("b", None, "g2.csv", 2, day + dt.timedelta(days=1)),
+              ("c", " 5", "h1.csv", 2, day), ("c", " 5", "h1.csv", 2, day),
+              (None, " 1", "h1.csv", 3, day), (None, " 2", "h2.csv", 3, day)]
+    schema = "guid string, amount string, src_file string, line_no bigint, landed_at timestamp_ntz"
+    spark.createDataFrame(lines, schema).write.parquet(str(tmp_path / "trade_rows.parquet"))
+    want = []
+    for g in sorted({r[0] for r in lines if r[0] is not None}):
+        mine = sorted((r for r in lines if r[0] == g), key=lambda r: (r[4], r[2], r[3]))
+        texts = {r[1].strip(" ") if r[1] is not None else None for r in mine}
+        if len(texts) < 2:
+            continue
+        first, last = mine[0], mine[-1]
+        fa = first[1].strip(" ") if first[1] is not None else None
+        la = last[1].strip(" ") if last[1] is not None else None
+        change = float(la) - float(fa) if fa is not None and la is not None else None
+        want.append((g, len(mine), len(texts), fa, la, change, first[4], last[4]))
+    got = [(r.guid, r.deliveries, r.amount_versions, r.first_amount, r.latest_amount,
+            float(r.amount_change) if r.amount_change is not None else None, r.first_landed_at, r.latest_landed_at)
+           for r in tq.trade_corrections(spark, str(tmp_path)).orderBy("guid").collect()]
+    assert got == want
+    assert [g[0] for g in got] == ["a", "b"]
