@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     "quotes_daily_ohlc": quotes.quotes_daily_ohlc,
     "quote_spread_stats": quotes.quote_spread_stats,
     "quote_gaps": quotes.quote_gaps,
+    "quote_price_checks": quotes.quote_price_checks,
     "load_trade_feed": feed.load_trade_feed,
     "late_feed_messages": feed.late_feed_messages,
     "discover_item_attributes": feed.discover_item_attributes,

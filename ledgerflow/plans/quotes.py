@@ -71,6 +71,45 @@ FROM f WHERE qt IS NOT NULL AND px IS NOT NULL GROUP BY 1, 2
 """
 
 
+def price_checks(quotes: DataFrame) -> DataFrame:
+    """Per symbol and UTC day, distinct snapshots and how many fail each price check.
+
+    Checks: ``crossed`` (bid above ask), ``last_outside_range`` (last below low or
+    above high), ``non_positive_last`` (last at or below zero) and ``no_last``
+    (no last price, including snapshots without price data). A check whose inputs
+    are missing does not count as failed. Snapshots without a readable time are
+    reported under a NULL day. One grouped aggregate, combined map-side.
+    """
+    flat = flatten_quotes(quotes.distinct())
+    day = F.date_trunc("day", F.col("quote_time")).cast("timestamp_ntz")
+    last, low, high = F.col("last"), F.col("low"), F.col("high")
+    return flat.groupBy("symbol", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(F.col("bid") > F.col("ask")).alias("crossed"),
+        F.count_if((last < low) | (last > high)).alias("last_outside_range"),
+        F.count_if(last <= 0).alias("non_positive_last"),
+        F.count_if(last.isNull()).alias("no_last"),
+    )
+
+
+def quote_price_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price sanity counts per symbol over distinct snapshots, to watch feed quality."""
+    return price_checks(read_table(spark, data_dir, "quotes"))
+
+
+QUOTE_PRICE_CHECKS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM quotes),
+f AS (SELECT upper(symbol) AS symbol, {_QUOTE_TIME_SQL} AS qt, pricedata."last" AS px, pricedata.bid AS bid,
+             pricedata.ask AS ask, pricedata.low AS lo, pricedata.high AS hi FROM d)
+SELECT symbol, date_trunc('day', qt) AS day, count(*) AS snapshots,
+       count(*) FILTER (WHERE bid > ask) AS crossed,
+       count(*) FILTER (WHERE px < lo OR px > hi) AS last_outside_range,
+       count(*) FILTER (WHERE px <= 0) AS non_positive_last,
+       count(*) FILTER (WHERE px IS NULL) AS no_last
+FROM f GROUP BY 1, 2
+"""
+
+
 def spread_stats(quotes: DataFrame) -> DataFrame:
     """Quotes, average and maximum bid-ask spread per symbol and exchange."""
     d = quotes.distinct().where(F.col("pricedata.bid").isNotNull() & F.col("pricedata.ask").isNotNull())
