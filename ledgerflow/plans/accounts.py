@@ -247,7 +247,9 @@ def shared_cpr_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal ids held by two or more rows, with their accounts and row seqs.
 
     Ids are counted first and only repeated ids are carried on, so the lists are
-    built for the few shared ids, not for every account row.
+    built for the few shared ids, not for every account row. The lists combine
+    map-side, but an id's ``seqs`` holds all of its rows by definition, so an id
+    shared by a large share of the table yields one row of that size.
     """
     accounts = _accounts(spark, data_dir).withColumn("key", strip_spaces("cpr"))
     shared = accounts.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
