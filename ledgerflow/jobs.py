@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "discover_item_attributes": feed.discover_item_attributes,
     "feed_vs_files_reconcile": feed.feed_vs_files_reconcile,
     "feed_latency_by_channel": feed.feed_latency_by_channel,
+    "feed_resends": feed.feed_resends,
     # Files, generators and the key-value store.
     "trades_csv_export": files.trades_csv_export,
     "trades_by_ccy_export": files.trades_by_ccy_export,

@@ -266,3 +266,43 @@ SELECT channel, CAST(CAST(arrived_at AS DATE) AS TIMESTAMP) AS arrival_day, coun
        avg(delay) AS avg_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM j GROUP BY 1, 2
 """
+
+
+# --- resent copies ----------------------------------------------------------------------------
+
+def feed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and arrival day: parsed messages, originals and resent copies.
+
+    A message is an original when no earlier message (smaller ``feed_id``) has
+    exactly the same text, else a resent copy; only lines that parse as a message
+    count. Each text's first arrival comes from a grouped ``min_by`` keyed by the
+    SHA-256 digest of the line (32 bytes instead of the text; a hot text combines
+    map-side), and originals are counted per channel and day from those first
+    arrivals, so no join ever meets the raw lines. NULL channel is a group.
+    """
+    feed = _feed(spark, data_dir).where(parse_message(F.col("line")).isNotNull()).select(
+        "feed_id", "channel", F.to_date("arrived_at").cast("timestamp_ntz").alias("arrival_day"),
+        F.unhex(F.sha2(F.col("line"), 256)).alias("_digest"),
+    )
+    groups = ["channel", "arrival_day"]
+    messages = feed.groupBy(*groups).agg(F.count(F.lit(1)).alias("messages"))
+    first = feed.groupBy("_digest").agg(F.min_by(F.struct(*groups), F.col("feed_id")).alias("_first"))
+    originals = first.groupBy(*[F.col(f"_first.{g}").alias(f"_o_{g}") for g in groups]).agg(
+        F.count(F.lit(1)).alias("originals")
+    )
+    same = F.col("channel").eqNullSafe(F.col("_o_channel")) & F.col("arrival_day").eqNullSafe(F.col("_o_arrival_day"))
+    joined = messages.join(originals, same, "left")
+    return joined.select(
+        *groups, "messages", F.coalesce("originals", F.lit(0)).alias("originals"),
+        (F.col("messages") - F.coalesce("originals", F.lit(0))).alias("resent"),
+    )
+
+
+FEED_RESENDS_SQL = """
+WITH p AS (SELECT feed_id, channel, line, CAST(CAST(arrived_at AS DATE) AS TIMESTAMP) AS arrival_day FROM trade_feed
+           WHERE CASE WHEN coalesce(json_valid(line), false) THEN json_type(line) = 'OBJECT' ELSE false END),
+f AS (SELECT *, row_number() OVER (PARTITION BY line ORDER BY feed_id) = 1 AS original FROM p)
+SELECT channel, arrival_day, count(*) AS messages, count(*) FILTER (WHERE original) AS originals,
+       count(*) FILTER (WHERE NOT original) AS resent
+FROM f GROUP BY 1, 2
+"""

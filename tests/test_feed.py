@@ -10,6 +10,7 @@ CASES = [
     (fd.load_trade_feed, fd.LOAD_TRADE_FEED_SQL),
     (fd.late_feed_messages, fd.LATE_FEED_MESSAGES_SQL),
     (fd.feed_vs_files_reconcile, fd.FEED_VS_FILES_RECONCILE_SQL),
+    (fd.feed_resends, fd.FEED_RESENDS_SQL),
 ]
 
 
@@ -70,3 +71,29 @@ def test_object_check_rejects_junk(spark):
 def test_latency_matches_duckdb_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     check_against_sql(fd.feed_latency_by_channel(spark, data_dir), data_dir, fd.FEED_LATENCY_BY_CHANNEL_SQL)
+
+
+def test_resends_by_brute_force(spark, tmp_path):
+    import datetime as dt
+    # Made-up feed: one message resent many times across days and channels, one resent
+    # into a NULL channel, heartbeats and an empty line that do not count.
+    msg_a = '{"guid": "a", "trade_amount": " 5"}'
+    msg_b = '{"guid": "b", "trade_amount": 7}'
+    day = dt.datetime(2021, 4, 1, 9, 0)
+    rows = [(i, msg_a, "fix" if i % 3 else "api", day + dt.timedelta(hours=7 * i)) for i in range(1, 16)]
+    rows += [(20, msg_b, "api", day), (21, msg_b, None, day), (22, "heartbeat", "fix", day),
+             (23, "heartbeat", "fix", day), (24, "", None, day), (25, None, "batch", day)]
+    spark.createDataFrame(rows, "feed_id bigint, line string, channel string, arrived_at timestamp_ntz").write.parquet(
+        str(tmp_path / "trade_feed.parquet"))
+    parsed = [r for r in rows if r[1] in (msg_a, msg_b)]
+    first = {}
+    for fid, line, _, _ in sorted(parsed):
+        first.setdefault(line, fid)
+    want = {}
+    for fid, line, channel, at in parsed:
+        t = want.setdefault((channel, dt.datetime(at.year, at.month, at.day)), [0, 0, 0])
+        t[0] += 1
+        t[1 if first[line] == fid else 2] += 1
+    got = {(r.channel, r.arrival_day): [r.messages, r.originals, r.resent]
+           for r in fd.feed_resends(spark, str(tmp_path)).collect()}
+    assert got == want
