@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "normalize_cpr": accounts.normalize_cpr,
     "account_balance_by_ccy_after_erasure": accounts.account_balance_by_ccy_after_erasure,
     "shared_cpr_accounts": accounts.shared_cpr_accounts,
+    "shared_bank_accounts": accounts.shared_bank_accounts,
     # Watch list.
     "fill_sparse_records": watchlist.fill_sparse_records,
     "fill_sparse_by_record": watchlist.fill_sparse_by_record,

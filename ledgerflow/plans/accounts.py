@@ -173,6 +173,33 @@ FROM erasure_requests r
 """
 
 
+def shared_bank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank accounts held by two or more personal ids, for account-holder review.
+
+    Per bank account (NULL left out): rows, distinct holders (cpr with spaces
+    stripped; NULL cpr not a holder), distinct currencies (spaces stripped, upper
+    case; NULL not counted) and the summed balance (NULL balances add nothing).
+    One grouped aggregate; the distinct counts are de-duplicated map-side, so a
+    busy account is reduced on every input partition before its shuffle.
+    """
+    accounts = _accounts(spark, data_dir).where(F.col("bank_account_id").isNotNull())
+    per_account = accounts.groupBy("bank_account_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(strip_spaces("cpr")).alias("holders"),
+        F.count_distinct(F.upper(strip_spaces("ccy"))).alias("currencies"),
+        F.sum("balance").alias("total_balance"),
+    )
+    return per_account.where(F.col("holders") >= 2)
+
+
+SHARED_BANK_ACCOUNTS_SQL = """
+SELECT bank_account_id, count(*) AS rows, count(DISTINCT trim(cpr, ' ')) AS holders,
+       count(DISTINCT upper(trim(ccy, ' '))) AS currencies, sum(balance)::BIGINT AS total_balance
+FROM accounts WHERE bank_account_id IS NOT NULL
+GROUP BY bank_account_id HAVING count(DISTINCT trim(cpr, ' ')) >= 2
+"""
+
+
 def account_balance_by_ccy_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account rows and balances per currency before and after erasing every requested id.
 

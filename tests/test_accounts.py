@@ -13,6 +13,7 @@ CASES = [
     (ac.normalize_cpr, ac.NORMALIZE_CPR_SQL),
     (ac.account_balance_by_ccy_after_erasure, ac.ACCOUNT_BALANCE_BY_CCY_AFTER_ERASURE_SQL),
     (ac.shared_cpr_accounts, ac.SHARED_CPR_ACCOUNTS_SQL),
+    (ac.shared_bank_accounts, ac.SHARED_BANK_ACCOUNTS_SQL),
 ]
 
 
@@ -97,3 +98,14 @@ def test_balances_after_erasure_by_brute_force(spark, tmp_path):
             t[i + 1] += balance or 0
     got = {r[0]: list(r[1:]) for r in ac.account_balance_by_ccy_after_erasure(spark, str(tmp_path)).collect()}
     assert got == want
+
+
+def test_shared_bank_accounts_on_made_up_rows(spark, tmp_path):
+    # Made-up accounts: account 1 is busy and shared, 2 has one holder twice (padded),
+    # 3 has a NULL holder, and a row without an account is left out.
+    rows = [(f"0{i % 3}-01-01-0001", 10, " EUR" if i % 2 else "eur", 1, i) for i in range(30)]
+    rows += [("05-05-05-0005", None, "DKK", 2, 40), (" 05-05-05-0005", 3, None, 2, 41),
+             (None, 1, "GBP", 3, 42), ("06-06-06-0006", 2, "GBP", 3, 43), ("07-07-07-0007", 9, "USD", None, 44)]
+    spark.createDataFrame(rows, ac.ACCOUNT_SCHEMA).write.parquet(str(tmp_path / "accounts.parquet"))
+    got = sorted(tuple(r) for r in ac.shared_bank_accounts(spark, str(tmp_path)).collect())
+    assert got == [(1, 30, 3, 1, 300)]
