@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerflow.operators.progress import ProgressStore
 from ledgerflow.plans import counterparties as cp
@@ -77,3 +79,38 @@ def test_change_anomalies_on_made_up_log(spark, tmp_path):
     assert got == [(200, "insert_of_existing", 119, True), (202, "update_of_missing", 201, True),
                    (204, "update_of_missing", None, False), (205, "delete_of_missing", None, False),
                    (206, "delete_of_missing", 205, False)]
+
+
+def _walk_anomalies(master, changes):
+    """Plain sequential walk over a change log, one id at a time."""
+    valid = {(cid, key, op.upper(), at) for cid, key, op, at in changes if op.upper() in ("I", "U", "D")}
+    out = []
+    for key in {c[1] for c in valid}:
+        exists, prev = key in master, None
+        for cid, _, op, at in sorted((c for c in valid if c[1] == key), key=lambda c: (c[3], c[0])):
+            kind = {("I", True): "insert_of_existing", ("U", False): "update_of_missing",
+                    ("D", False): "delete_of_missing"}.get((op, exists))
+            if kind:
+                out.append((cid, key, kind, prev, key in master))
+            exists, prev = op != "D", cid
+    return sorted(out)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["I", "U", "D", "u", "d", "X"]), st.integers(0, 5)),
+                min_size=1, max_size=40),
+       st.sets(st.integers(1, 4)))
+def test_change_anomalies_match_a_sequential_walk(spark, log, master):
+    from pyspark.sql import functions as F
+    # Made-up change logs: small ids and times, so ties, copies and deletes are common.
+    changes = [(100 + i, key, op, at) for i, (key, op, at) in enumerate(log)] + [
+        (100, log[0][0], log[0][1], log[0][2])]
+    folder = run_folder(spark, "anomaly_property")
+    spark.createDataFrame([(k,) for k in sorted(master)] or [(999,)], "cpty_id bigint").where(
+        F.col("cpty_id") != 999).write.parquet(f"{folder}/counterparties.parquet")
+    (spark.createDataFrame(changes, "change_id bigint, cpty_id bigint, op string, t int")
+     .withColumn("changed_at", F.timestamp_seconds(F.col("t") * 3600).cast("timestamp_ntz")).drop("t")
+     .repartition(3).write.parquet(f"{folder}/cpty_updates.parquet"))
+    got = sorted((r.change_id, r.cpty_id, r.anomaly, r.previous_change_id, r.in_master)
+                 for r in cp.cpty_change_anomalies(spark, folder).collect())
+    assert got == _walk_anomalies(master, changes)
