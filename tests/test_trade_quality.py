@@ -2,6 +2,8 @@ import json
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerflow.plans import trade_quality as tq
 from tests.oracle import check_against_sql, duck, rows_of_spark
@@ -113,3 +115,38 @@ def test_corrections_by_brute_force(spark, tmp_path):
            for r in tq.trade_corrections(spark, str(tmp_path)).orderBy("guid").collect()]
     assert got == want
     assert [g[0] for g in got] == ["a", "b"]
+
+
+def _corrections_by_hand(lines):
+    out = []
+    for g in sorted({r[0] for r in lines if r[0] is not None}):
+        mine = sorted((r for r in lines if r[0] == g), key=lambda r: (r[4], r[2], r[3]))
+        texts = [r[1].strip(" ") if r[1] is not None else None for r in mine]
+        if len(set(texts)) < 2:
+            continue
+
+        def number(t):
+            return float(t) if t is not None and t.lstrip("-").replace(".", "", 1).isdigit() else None
+
+        fa, la = number(texts[0]), number(texts[-1])
+        out.append((g, len(mine), len(set(texts)), texts[0], texts[-1],
+                    la - fa if fa is not None and la is not None else None, mine[0][4], mine[-1][4]))
+    return out
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from([" 1", "1 ", " 2.50", " N/A", "", None]),
+                          st.sampled_from(["f1.csv", "f2.csv"]), st.integers(0, 3)), min_size=1, max_size=40))
+def test_corrections_match_a_plain_pass(spark, data):
+    import datetime as dt
+    from ledgerflow.session import run_folder
+    # Made-up lines: few guids and amounts, so corrections, copies and NULLs are common.
+    lines = [(g, a, f, i + 2, dt.datetime(2021, 1, 1) + dt.timedelta(days=d)) for i, (g, a, f, d) in enumerate(data)]
+    folder = run_folder(spark, "corrections_property")
+    spark.createDataFrame(
+        lines, "guid string, amount string, src_file string, line_no bigint, landed_at timestamp_ntz"
+    ).repartition(3).write.parquet(f"{folder}/trade_rows.parquet")
+    got = [(r.guid, r.deliveries, r.amount_versions, r.first_amount, r.latest_amount,
+            float(r.amount_change) if r.amount_change is not None else None, r.first_landed_at, r.latest_landed_at)
+           for r in tq.trade_corrections(spark, folder).orderBy("guid").collect()]
+    assert got == _corrections_by_hand(lines)
