@@ -2,6 +2,8 @@ import json
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerflow.plans import feed as fd
 from tests.oracle import check_against_sql, duck
@@ -97,3 +99,29 @@ def test_resends_by_brute_force(spark, tmp_path):
     got = {(r.channel, r.arrival_day): [r.messages, r.originals, r.resent]
            for r in fd.feed_resends(spark, str(tmp_path)).collect()}
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(['{"guid": "a"}', '{"guid": "b", "x": 1}', '{"guid":"a"}', "heartbeat", ""]),
+                          st.sampled_from(["fix", "api", None]), st.integers(0, 70)), min_size=1, max_size=40))
+def test_resends_match_a_plain_pass(spark, data):
+    import datetime as dt
+    from ledgerflow.session import run_folder
+    # Made-up feed: a few message texts repeated over channels and days; heartbeats and
+    # empty lines do not parse and are not counted.
+    start = dt.datetime(2021, 4, 1)
+    rows = [(i + 1, line, ch, start + dt.timedelta(hours=h)) for i, (line, ch, h) in enumerate(data)]
+    folder = run_folder(spark, "resends_property")
+    spark.createDataFrame(rows, "feed_id bigint, line string, channel string, arrived_at timestamp_ntz").repartition(
+        3).write.parquet(f"{folder}/trade_feed.parquet")
+    seen, want = set(), {}
+    for fid, line, ch, at in rows:
+        if not line.startswith("{"):
+            continue
+        t = want.setdefault((ch, dt.datetime(at.year, at.month, at.day)), [0, 0, 0])
+        t[0] += 1
+        t[2 if line in seen else 1] += 1
+        seen.add(line)
+    got = {(r.channel, r.arrival_day): [r.messages, r.originals, r.resent]
+           for r in fd.feed_resends(spark, folder).collect()}
+    assert got == want
