@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "cpty_current_state": counterparties.cpty_current_state,
     "cpty_history": counterparties.cpty_history,
     "cpty_exposure_by_ccy": counterparties.cpty_exposure_by_ccy,
+    "cpty_concentration_by_ccy": counterparties.cpty_concentration_by_ccy,
     "cpty_region_cleanup": counterparties.cpty_region_cleanup,
     "cpty_change_anomalies": counterparties.cpty_change_anomalies,
     "quotes_flatten": quotes.quotes_flatten,

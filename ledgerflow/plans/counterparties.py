@@ -188,6 +188,60 @@ def cpty_exposure_by_ccy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cpty_concentration_by_ccy(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per currency, the ``k`` counterparties with the largest traded amount and their shares.
+
+    Each trade counts once, by its latest delivered line; lines without a parsed
+    amount, currency or counterparty are left out. ``share`` is the counterparty's
+    amount over the currency's total, ``cumulative_share`` adds the shares of the
+    higher ranks; both are NULL when the total is zero. Ties rank the smaller id
+    first. Lines are summed per (currency, counterparty) with map-side combining,
+    so the ranking windows see one row per pair, bounded by the key space.
+    """
+    from pyspark.sql import Window
+
+    from ledgerflow.functions.text import strip_spaces, to_amount, to_int
+    from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
+
+    lines = read_table(spark, data_dir, "trade_rows").select("guid", "amount", "ccy", "cpty_id", *TRADE_LINE_ORDER)
+    latest = latest_trade_lines(lines).select(
+        strip_spaces("ccy").alias("trade_ccy"), to_int("cpty_id").alias("counterparty_id"),
+        to_amount("amount").alias("trade_amount"),
+    ).where(F.col("trade_ccy").isNotNull() & F.col("counterparty_id").isNotNull() & F.col("trade_amount").isNotNull())
+    pairs = latest.groupBy("trade_ccy", "counterparty_id").agg(F.sum("trade_amount").alias("amount"))
+    ranked = Window.partitionBy("trade_ccy").orderBy(F.col("amount").desc(), F.col("counterparty_id").asc())
+    upto = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("amount").over(Window.partitionBy("trade_ccy")).cast("double")
+
+    def share_of(c):
+        return F.when(total != 0, c.cast("double") / total)
+
+    return pairs.select(
+        "trade_ccy", F.row_number().over(ranked).cast("int").alias("rnk"), "counterparty_id", "amount",
+        share_of(F.col("amount")).alias("share"), share_of(F.sum("amount").over(upto)).alias("cumulative_share"),
+    ).where(F.col("rnk") <= k)
+
+
+def _concentration_sql() -> str:
+    from ledgerflow.plans.trade_sql import LATEST_TRADE_LINES_SQL, MAPPED_TRADE_ROWS_SQL
+    return f"""
+WITH trade_rows AS ({LATEST_TRADE_LINES_SQL}), m AS ({MAPPED_TRADE_ROWS_SQL}),
+p AS (SELECT trade_ccy, counterparty_id, CAST(sum(trade_amount) AS DECIMAL(28,2)) AS amount FROM m
+      WHERE trade_ccy IS NOT NULL AND counterparty_id IS NOT NULL AND trade_amount IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER w AS rnk,
+             sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+             sum(amount) OVER (PARTITION BY trade_ccy) AS total
+      FROM p WINDOW w AS (PARTITION BY trade_ccy ORDER BY amount DESC, counterparty_id))
+SELECT trade_ccy, CAST(rnk AS INTEGER) AS rnk, counterparty_id, amount,
+       CASE WHEN total <> 0 THEN CAST(amount AS DOUBLE) / CAST(total AS DOUBLE) END AS share,
+       CASE WHEN total <> 0 THEN CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share
+FROM r WHERE rnk <= 5
+"""
+
+
+CPTY_CONCENTRATION_BY_CCY_SQL = _concentration_sql()
+
+
 def _exposure_sql() -> str:
     from ledgerflow.plans.trade_sql import LATEST_TRADE_LINES_SQL, MAPPED_TRADE_ROWS_SQL
     return f"""

@@ -114,3 +114,27 @@ def test_change_anomalies_match_a_sequential_walk(spark, log, master):
     got = sorted((r.change_id, r.cpty_id, r.anomaly, r.previous_change_id, r.in_master)
                  for r in cp.cpty_change_anomalies(spark, folder).collect())
     assert got == _walk_anomalies(master, changes)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_concentration_matches_duckdb_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(cp.cpty_concentration_by_ccy(spark, data_dir), data_dir, cp.CPTY_CONCENTRATION_BY_CCY_SQL)
+
+
+def test_concentration_on_made_up_lines(spark, tmp_path):
+    import datetime as dt
+    # Made-up lines: EUR has a tie between counterparties 2 and 3, DKK nets to zero, and a
+    # later line of guid g1 replaces its first amount.
+    t0 = dt.datetime(2021, 1, 1)
+    rows = [("g1", " 10", " EUR", " 1", "f1.csv", 2, t0), ("g1", " 60", " EUR", " 1", "f2.csv", 2, t0 + dt.timedelta(1)),
+            ("g2", " 20", " EUR", " 2", "f1.csv", 3, t0), ("g3", " 20", " EUR", " 3", "f1.csv", 4, t0),
+            ("g4", " 5", " DKK", " 4", "f1.csv", 5, t0), ("g5", " -5", " DKK", " 5", "f1.csv", 6, t0),
+            ("g6", " N/A", " EUR", " 6", "f1.csv", 7, t0), ("g7", " 9", " EUR", " null", "f1.csv", 8, t0)]
+    spark.createDataFrame(
+        rows, "guid string, amount string, ccy string, cpty_id string, src_file string, line_no bigint, landed_at timestamp_ntz"
+    ).write.parquet(str(tmp_path / "trade_rows.parquet"))
+    got = sorted((r.trade_ccy, r.rnk, r.counterparty_id, float(r.amount), r.share, r.cumulative_share)
+                 for r in cp.cpty_concentration_by_ccy(spark, str(tmp_path)).collect())
+    assert got == [("DKK", 1, 4, 5.0, None, None), ("DKK", 2, 5, -5.0, None, None),
+                   ("EUR", 1, 1, 60.0, 0.6, 0.6), ("EUR", 2, 2, 20.0, 0.2, 0.8), ("EUR", 3, 3, 20.0, 0.2, 1.0)]
