@@ -1,11 +1,14 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Each node starts labelled with itself. Every round, a node takes the smallest
-label among itself and its neighbours, then jumps to the label of that label
-(pointer jumping), which shortens long chains geometrically instead of one hop
-per round. The loop stops when a round changes no label; only that one count
-reaches the driver. Labels are checkpointed to the shared checkpoint folder each
-round, so lineage stays short and a lost executor recomputes one round at most.
+The graph is contracted round by round. Every node moves to the neighbour (or itself)
+that comes first in an order drawn anew for the round, and links between the places they
+moved to form the next, smaller graph. The last place in the order always empties, and on
+average a fixed share of the places does, so a chain of a million nodes needs a few dozen
+rounds in whatever order it is numbered, and all rounds together cost little more than
+the first. The moves are then followed back from the smallest graph to the whole one.
+
+Moves and links are checkpointed to the shared checkpoint folder, so lineage stays short
+and a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -16,31 +19,36 @@ from pyspark.sql import functions as F
 from ledgerflow.session import shared_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``. Node values
-    must be orderable (a struct orders field by field). Returns ``node, label``.
+    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``, both among the nodes.
+    Node values must be orderable (a struct orders field by field). Returns ``node, label``.
     """
     shared_root(nodes.sparkSession)
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    moves: list[DataFrame] = []
+    while not links.isEmpty():
+        place = lambda node: F.struct(F.xxhash64(F.lit(len(moves)), node).alias("draw"), F.col(node).alias("node"))
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy("src").agg(F.min(place("dst")).alias("to"))
+        moved = first.select(F.col("src").alias("node"), F.least(place("src"), "to")["node"].alias("root")).checkpoint()
+        moves.append(moved)
+        ends = [moved.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("src", "dst")]
+        links = (
+            links.join(ends[0], "src").join(ends[1], "dst")
+            .select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst"))
+            .where(F.col("src") != F.col("dst")).distinct().checkpoint()
         )
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        best = best.checkpoint()
-        parents = best.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = best.join(parents, F.col("label") == F.col("_p"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    everyone = nodes.select("node").distinct()
+    if not moves:
+        return everyone.withColumn("label", F.col("node"))
+    roots = moves.pop()
+    while moves:
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        roots = moves.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+    roots = roots.checkpoint()
+    labels = roots.groupBy("root").agg(F.min("node").alias("label"))
+    return everyone.join(roots.join(labels, "root").select("node", "label"), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")
+    )
