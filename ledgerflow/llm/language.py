@@ -19,10 +19,11 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import map_batches
+from ledgerflow.llm.batches import ROWS, map_batches
 from ledgerflow.session import read_table
 
 BITS = 14
@@ -120,29 +121,36 @@ def train(docs: DataFrame, usable: Column, per_language: int = 400) -> LanguageM
     return fit(np.unpackbits(packed, axis=1), [r["lang"] for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to ``doc_id`` and ``text`` of every row.
+def language_of(model: LanguageModel):
+    """A column function: the language of a text as a struct of ``lang_pred`` and ``score`` (0 to 1).
 
     ``und`` with score 0 for a NULL text, a text without letters, or a model that was fitted
-    on nothing. Other input columns are ignored. Whole texts are read, however long.
+    on nothing. Whole texts are read, however long.
     """
 
-    def predict(columns):
-        texts = columns["text"]
-        parts = [(i, w) for i, t in enumerate(texts) if t and model.languages for w in windows(t) if LETTER.search(w)]
-        totals, sizes = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
-        for start in range(0, len(parts), 256):
-            owners = np.array([i for i, _ in parts[start : start + 256]])
-            weights = np.array([len(w) for _, w in parts[start : start + 256]], float)
-            scores = model.scores(np.stack([presence(w) for _, w in parts[start : start + 256]]))
-            np.add.at(totals, owners, scores * weights[:, None])
-            np.add.at(sizes, owners, weights)
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
         labels, best = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        for i in np.flatnonzero(sizes):
-            labels[i], best[i] = model.languages[int(totals[i].argmax())], float(totals[i].max() / sizes[i])
-        return {"doc_id": columns["doc_id"], "lang_pred": labels, "score": best}
+        for start in range(0, len(texts), ROWS):
+            for i, label, score in predictions(model, texts.iloc[start : start + ROWS].tolist()):
+                labels[start + i], best[start + i] = label, score
+        return pd.DataFrame({"lang_pred": labels, "score": best})
 
-    return map_batches(docs.select("doc_id", "text"), predict, "doc_id bigint, lang_pred string, score double")
+    return predict
+
+
+def predictions(model: LanguageModel, texts: list[str | None]):
+    """Position, language and score of each text that has one."""
+    parts = [(i, w) for i, t in enumerate(texts) if t and model.languages for w in windows(t) if LETTER.search(w)]
+    totals, sizes = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    for start in range(0, len(parts), 256):
+        owners = np.array([i for i, _ in parts[start : start + 256]])
+        weights = np.array([len(w) for _, w in parts[start : start + 256]], float)
+        scores = model.scores(np.stack([presence(w) for _, w in parts[start : start + 256]]))
+        np.add.at(totals, owners, scores * weights[:, None])
+        np.add.at(sizes, owners, weights)
+    for i in np.flatnonzero(sizes):
+        yield int(i), model.languages[int(totals[i].argmax())], float(totals[i].max() / sizes[i])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -153,5 +161,7 @@ def held_out(doc_id: Column) -> Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of all of ``documents``; the model never sees the held-out quarter."""
     docs = read_table(spark, data_dir, "documents")
-    model = train(docs, ~held_out(F.col("doc_id")))
-    return identify(docs, model).withColumn("held_out", held_out(F.col("doc_id")))
+    language = language_of(train(docs, ~held_out(F.col("doc_id"))))
+    return docs.select("doc_id", language("text").alias("found")).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.lang_pred", "found.score"
+    )
