@@ -1,8 +1,9 @@
 """Connected components of an undirected graph held as DataFrames.
 
 The graph is contracted round by round. Every node moves to the neighbour (or itself)
-that comes first in an order drawn anew for the round, and links between the places they
-moved to form the next, smaller graph. The last place in the order always empties, and on
+that comes first in the round's order, and links between the places they moved to form the
+next, smaller graph. The first round takes the nodes' own order, which settles groups that
+are linked to their smallest node at once; later rounds draw a new order each. The last place in the order always empties, and on
 average a fixed share of the places does, so a chain of a million nodes needs a few dozen
 rounds in whatever order it is numbered, and all rounds together cost little more than
 the first. The moves are then followed back from the smallest graph to the whole one.
@@ -19,17 +20,18 @@ from pyspark.sql import functions as F
 from ledgerflow.session import shared_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``, both among the nodes.
+    Without ``nodes``, only those that have a link to another node are labelled.
     Node values must be orderable (a struct orders field by field). Returns ``node, label``.
     """
-    shared_root(nodes.sparkSession)
+    shared_root(edges.sparkSession)
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     moves: list[DataFrame] = []
     while not links.isEmpty():
-        place = lambda node: F.struct(F.xxhash64(F.lit(len(moves)), node).alias("draw"), F.col(node).alias("node"))
+        place = lambda node: F.struct((F.xxhash64(F.lit(len(moves)), node) if moves else F.lit(0)).alias("draw"), F.col(node).alias("node"))
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         first = both.groupBy("src").agg(F.min(place("dst")).alias("to"))
         moved = first.select(F.col("src").alias("node"), F.least(place("src"), "to")["node"].alias("root")).checkpoint()
@@ -40,15 +42,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst"))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint()
         )
-    everyone = nodes.select("node").distinct()
     if not moves:
-        return everyone.withColumn("label", F.col("node"))
+        alone = edges.select(F.col("src").alias("node")).limit(0) if nodes is None else nodes.select("node").distinct()
+        return alone.withColumn("label", F.col("node"))
     roots = moves.pop()
     while moves:
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
         roots = moves.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
     roots = roots.checkpoint()
     labels = roots.groupBy("root").agg(F.min("node").alias("label"))
-    return everyone.join(roots.join(labels, "root").select("node", "label"), "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label")
-    )
+    labelled = roots.join(labels, "root").select("node", "label")
+    if nodes is None:
+        return labelled
+    return nodes.select("node").distinct().join(labelled, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
