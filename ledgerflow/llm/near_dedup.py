@@ -4,11 +4,11 @@
    minima give 25 band keys of 5; of each minimum, 2 bits are kept in a packed signature.
    Texts with the same set are one class from here on.
 2. Classes that share a band key are compared by counting equal bits, corrected for chance
-   agreement. Only a spanning forest of likely links leaves the task, never all pairs. Its
-   components are small groups that hold every true link: two texts at the threshold share
-   no band with a chance below 1 in a million.
-3. The texts of each group are brought together once and compared exactly. Again only a
-   spanning forest of true links is returned, and its components are the result.
+   agreement. Only components of likely links leave the task, never all pairs. Together they
+   form groups that hold every true link: two texts at the threshold share no band with a
+   chance of 1 in 2 million at 85 %, and 1 in 20,000 at 80 %.
+3. The texts of each group are brought together once and compared exactly. Again only
+   components are returned, and put together they are the result.
 
 A band or group that is too large for one task is cut into blocks, and every pair of blocks
 is one unit of work: any number of members is compared in full, in bounded memory.
@@ -34,6 +34,8 @@ SLACK = 0.17  # five standard deviations of the estimate from 125 minima of 2 bi
 BLOCK = 2048  # members of a band compared in one task
 BLOCK_SHINGLES = 1 << 22  # shingles of a group compared in one task
 
+FILTER_BITS, PAGE_BITS = 1 << 25, 1 << 15
+
 _random = np.random.default_rng(20)
 BYTE = _random.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 FACTORS = _random.integers(1, 1 << 32, MINIMA, np.uint32) | np.uint32(1)
@@ -102,22 +104,24 @@ def similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (agree - chance) / (1 - chance)
 
 
-def forest(count: int, linked) -> list[tuple[int, int]]:
-    """A spanning forest of members 0 to ``count`` - 1.
+def components(count: int, linked) -> list[list[int]]:
+    """The components of more than one member among members 0 to ``count`` - 1.
 
     ``linked(i, others)`` tells which of ``others`` are linked with ``i``. Each member is
     compared with those not reached yet, so a group of copies is done after one look each.
     """
-    edges, left = [], np.arange(count)
+    out, left = [], np.arange(count)
     while len(left):
-        queue, left = [int(left[0])], left[1:]
-        while queue and len(left):
-            i = queue.pop()
+        reached, left = [int(left[0])], left[1:]
+        for i in reached:
+            if not len(left):
+                break
             hit = linked(i, left)
-            edges += [(i, int(j)) for j in left[hit]]
-            queue += left[hit].tolist()
+            reached += left[hit].tolist()
             left = left[~hit]
-    return edges
+        if len(reached) > 1:
+            out.append(reached)
+    return out
 
 
 def spread(df: DataFrame, group: str, weight, limit: int) -> DataFrame:
@@ -134,6 +138,21 @@ def spread(df: DataFrame, group: str, weight, limit: int) -> DataFrame:
     return joined.withColumn("part", F.explode(pairs)).drop("g", "blocks")
 
 
+def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``, and a few others.
+
+    Ids are hashed into a bitmap of fixed size (4 MB), which is broadcast, so that the texts
+    of most documents without a partner are never shuffled.
+    """
+    bit = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    page = lambda name: (bit(name) / PAGE_BITS).cast("int")
+    pages = ids.groupBy(page("id").alias("page")).agg(F.bitmap_construct_agg(bit("id") % PAGE_BITS).alias("bits"))
+    place = bit("doc_id") % PAGE_BITS
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    joined = docs.join(F.broadcast(pages), page("doc_id") == F.col("page"))
+    return joined.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
+
+
 def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches sorted by their first two columns, as one table per pair of values."""
     held: list[pa.RecordBatch] = []
@@ -153,24 +172,28 @@ def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def linked_in_groups(df: DataFrame, links) -> DataFrame:
-    """Edges (``src``, ``dst``) that ``links`` finds in each group of rows with equal first two columns."""
+def linked_in_groups(df: DataFrame, find) -> DataFrame:
+    """Components that ``find`` sees in each group of rows with equal first two columns.
+
+    Each is returned as edges from its smallest ``class`` (``src``) to the others (``dst``).
+    """
 
     def run(batches):
         src, dst = [], []
         for table in groups_of(batches):
             if table.num_rows > 1:
                 ids = table.column(2).to_numpy()
-                for i, j in links(table):
-                    src.append(ids[i])
-                    dst.append(ids[j])
+                for rows in find(table):
+                    found = np.sort(ids[rows])
+                    src += [found[0]] * (len(found) - 1)
+                    dst += found[1:].tolist()
             if len(src) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
                 src, dst = [], []
         yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
     keys = df.columns[:2]
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "src bigint, dst bigint").distinct()
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "src bigint, dst bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -203,10 +226,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     def likely(table):
         bits = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        return forest(len(bits), lambda i, others: similarity(bits[i], bits[others]) >= percent / 100 - SLACK)
+        return components(len(bits), lambda i, others: similarity(bits[i], bits[others]) >= percent / 100 - SLACK)
 
     candidates = linked_in_groups(spread(banded, "key", F.lit(1), BLOCK).select("key", "part", "class", "bits"), likely)
-    groups = connected_components(candidates.select(F.col("src").alias("node")).union(candidates.select("dst")), candidates)
+    groups = connected_components(None, candidates)
 
     grouped = stored(groups.select(F.col("node").alias("c"), F.col("label").alias("group")), "likely-groups")
     # One text of each class: that of its first document, found again by its id.
@@ -216,7 +239,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "likely-members",
     )
     parts = spread(chosen, "group", F.col("n_shingles"), BLOCK_SHINGLES)
-    texts = docs.select("doc_id", "text").join(parts, F.col("doc_id").eqNullSafe(F.col("id")))
+    texts = probably_in(docs.select("doc_id", "text"), chosen.select("id")).join(parts, F.col("doc_id").eqNullSafe(F.col("id")))
 
     def exact(table):
         found = {}
@@ -244,10 +267,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                 hit[near] = 100 * both >= percent * (sizes[i] + size[near] - both)
             return hit
 
-        return [(rows[i], rows[j]) for i, j in forest(len(sets), linked)]
+        return [[rows[i] for i in found] for found in components(len(sets), linked)]
 
     links = stored(linked_in_groups(texts.select("group", "part", "class", "text"), exact), "near-links")
-    labels = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links)
+    labels = connected_components(None, links)
     ids = members.groupBy("class").agg(F.min("doc_id").alias("first_id"))
     labelled = ids.join(labels, F.col("class") == F.col("node"), "left").withColumn("label", F.coalesce("label", "class"))
     lowest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
