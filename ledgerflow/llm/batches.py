@@ -6,10 +6,20 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Rows handled at a time inside a task; bounds the memory of texts turned into Python objects.
-ROWS = 1000
+ROWS = 500
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has a setting of its own.
+
+    Both sides of the transfer hold a batch in memory outside the JVM heap, for every core.
+    """
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, "8m")
 
 
 def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, Iterable]], schema: str) -> DataFrame:
@@ -17,6 +27,7 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, I
 
     The rows stay in the partitions they are in, and a lost task is simply run again.
     """
+    use_small_batches(df.sparkSession)
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

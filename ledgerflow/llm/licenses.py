@@ -65,6 +65,9 @@ def notices() -> list[Notice]:
     return out
 
 
+KNOWN = notices()
+
+
 def document_counts(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     """In how many texts each word of the (small, fixed) vocabulary occurs."""
 
@@ -85,9 +88,6 @@ def rare_word_index(counts: dict[bytes, int]) -> dict[bytes, list[tuple[int, int
     return dict(index)
 
 
-KNOWN = notices()
-
-
 def find_notices(words: list[bytes], index: dict[bytes, list[tuple[int, int]]]) -> list[tuple[int, int, float]]:
     """``(notice, first word, share of its words that stand in place)`` for every confirmed notice."""
     rare = index.keys() & set(words)

@@ -28,7 +28,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 SEEN_SHIFT = np.uint64(44)
 CHARACTER = -1  # merge rank of what is never merged from parts
 NEVER = np.int64(1 << 40)
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 17
 CUT = "\ud800"  # a lone surrogate, which no text holds
 MISSING = np.iinfo(np.int64).min
 
@@ -157,7 +157,7 @@ class PieceCodec:
 
     def units(self, text: str) -> list[str]:
         """The text in parts that no piece crosses: line breaks, and words with the spaces before them."""
-        if "  " in text or text[-1] == " " or SPACE in text or " \n" in text:
+        if "  " in text or " " in (text[0], text[-1]) or SPACE in text or " \n" in text:
             return self.unit.findall(SPACE + text.replace(" ", SPACE))
         return (SPACE + text.replace(" ", CUT + SPACE).replace("\n", f"{CUT}\n{CUT}")).split(CUT)
 
