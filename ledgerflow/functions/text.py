@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A money amount: optional minus, digits, then at most two decimals.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # A whole number written with digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # A day-first date with two-digit day and month and a four-digit year.
-DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 DAY_FIRST_DATE_FORMAT = "dd-MM-yyyy"
 
 

@@ -83,8 +83,7 @@ def erase_sampled_accounts(spark: SparkSession, data_dir: str, wanted: list[int]
     source, before = counted(accounts, "accounts_before")
     kept, after = counted(erase_keys(source, F.broadcast(keys), source["cpr"], "key"), "accounts_after")
     write_single_csv(kept, out, "accounts-cleaned")
-    log.info("erasure: %d rows before, %d after, keys %s", before.get["rows"], after.get["rows"],
-             [r.key for r in keys.limit(100).collect()])
+    log.info("erasure: %d rows before, %d after; keys in %s/erased_keys", before.get["rows"], after.get["rows"], out)
     return spark.read.options(**CSV_READ_OPTIONS).option("header", "true").schema(ACCOUNT_SCHEMA).csv(
         f"{out}/accounts-cleaned.csv"
     )
@@ -126,6 +125,10 @@ def erase_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     source, before = counted(spark.table(table), "accounts_before")
     cleaned, after = counted(erase_requested(source, requests), "accounts_after")
     cleaned.write.parquet(f"{out}/accounts")
+    matches = strip_spaces(accounts["cpr"]) == F.col("key")
+    erased = accounts.join(requested_ids(requests), matches, "left_semi").count()
+    if before.get["rows"] - erased != after.get["rows"]:
+        raise RuntimeError(f"{before.get['rows']} rows less {erased} to erase do not leave {after.get['rows']}")
     unmatched = requests.join(
         accounts.select(strip_spaces("cpr").alias("key")).distinct(),
         strip_spaces(requests["cpr"]) == F.col("key"), "left_anti",
@@ -248,8 +251,8 @@ FROM a GROUP BY ccy
 def standard_cpr(c: Column) -> Column:
     """DD-MM-YY-NNNN text kept, ten bare digits given dashes, anything else NULL."""
     s = strip_spaces(c)
-    dashed = s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{4}$")
-    bare = s.rlike(r"^[0-9]{10}$")
+    dashed = s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{4}\z")
+    bare = s.rlike(r"^[0-9]{10}\z")
     with_dashes = F.concat_ws("-", F.substring(s, 1, 2), F.substring(s, 3, 2), F.substring(s, 5, 2), F.substring(s, 7, 4))
     return F.when(dashed, s).when(bare, with_dashes)
 

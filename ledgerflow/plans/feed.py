@@ -18,7 +18,7 @@ from ledgerflow.functions.feed import (
 )
 from ledgerflow.functions.text import to_amount, to_day_first_date
 from ledgerflow.operators.versions import latest_per_key, latest_trade_lines
-from ledgerflow.session import read_table, run_folder
+from ledgerflow.session import read_table, run_folder, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,12 @@ def split_feed(feed: DataFrame) -> DataFrame:
 def load_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed by its declared fields, writing parsed trades and a quarantine in one pass."""
     out = run_folder(spark, "load_trade_feed")
-    split_feed(_feed(spark, data_dir)).write.partitionBy("outcome").parquet(out)
-    quarantined = spark.read.parquet(f"{out}/outcome=quarantine")
-    log.info("feed load: %d lines quarantined", quarantined.count())
-    return spark.read.parquet(f"{out}/outcome=parsed").select(*FEED_COLUMNS)
+    split = split_feed(_feed(spark, data_dir))
+    split.write.partitionBy("outcome").parquet(out)
+    # The declared schema also reads an output in which one outcome, or both, has no rows.
+    written = spark.read.schema(split.schema).parquet(out)
+    log.info("feed load: %d lines quarantined", written.where("outcome = 'quarantine'").count())
+    return written.where("outcome = 'parsed'").select(*FEED_COLUMNS)
 
 
 _PARSED_FEED_SQL = r"""
@@ -105,32 +107,30 @@ FROM d WHERE day IS NOT NULL AND date_diff('day', day, CAST(arrived_at AS DATE))
 
 # --- attribute discovery --------------------------------------------------------------
 
-def item_attributes(feed: DataFrame, max_depth: int = 32) -> DataFrame:
+def item_attributes(feed: DataFrame) -> DataFrame:
     """(attribute, json_type, items) over every key of every object line, nested keys dotted.
 
     Objects are opened level by level with ``variant_explode``; the loop stops
-    when a level holds no more objects (one small count per level).
+    when a level holds no more objects. Levels are checkpointed, so each value is
+    parsed and opened once, however deep items nest.
     """
     spark = feed.sparkSession
+    shared_root(spark)
     level = feed.select("feed_id", parse_message(F.col("line")).alias("v")).where(F.col("v").isNotNull())
     level = level.select("feed_id", F.lit("").alias("prefix"), "v")
     found = []
-    for _ in range(max_depth):
+    while not level.isEmpty():
         exploded = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
             "feed_id", F.concat(F.col("prefix"), F.col("key")).alias("attribute"),
             F.schema_of_variant(F.col("value")).alias("_kind"), F.col("value"),
         )
-        exploded = exploded.withColumn("json_type", variant_kind(F.col("_kind")))
+        exploded = exploded.withColumn("json_type", variant_kind(F.col("_kind"))).checkpoint()
         found.append(exploded.select("feed_id", "attribute", "json_type"))
         level = exploded.where(F.col("json_type") == "object").select(
             "feed_id", F.concat(F.col("attribute"), F.lit(".")).alias("prefix"), F.col("value").alias("v")
         )
-        if level.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"items nest deeper than {max_depth} levels")
-    everything = found[0]
-    for f in found[1:]:
+    everything = spark.createDataFrame([], "feed_id bigint, attribute string, json_type string")
+    for f in found:
         everything = everything.unionByName(f)
     return everything.groupBy("attribute", "json_type").agg(F.count(F.lit(1)).alias("items"))
 

@@ -312,7 +312,7 @@ def append_partitioned_table(spark: SparkSession, df: DataFrame, table: str, pat
     definition before appending and register the partitions they wrote.
     """
     if not spark.catalog.tableExists(table):
-        df.repartition(key).write.partitionBy(key).option("path", path).mode("append").saveAsTable(table)
+        df.hint("rebalance", key).write.partitionBy(key).option("path", path).mode("append").saveAsTable(table)
         return
     existing = {f.name for f in spark.table(table).schema}
     new_cols = [f for f in df.schema if f.name not in existing]
@@ -321,7 +321,7 @@ def append_partitioned_table(spark: SparkSession, df: DataFrame, table: str, pat
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
     target_cols = [f.name for f in spark.table(table).schema]
     aligned = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in target_cols])
-    aligned.repartition(key).write.mode("append").insertInto(table)
+    aligned.hint("rebalance", key).write.mode("append").insertInto(table)
     spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
@@ -393,7 +393,7 @@ def ledger_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(same, "unchanged")
         .otherwise("changed")
     )
-    day = F.date_trunc("day", F.col("loaded_at")).cast("timestamp_ntz")
+    day = F.col("loaded_at").cast("date").cast("timestamp_ntz")
     return joined.groupBy(day.alias("load_day"), status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
 
 

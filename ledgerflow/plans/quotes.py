@@ -45,7 +45,7 @@ FROM quotes
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """Daily open, high, low, close of the last price and traded volume per symbol."""
     flat = flatten_quotes(quotes.distinct()).where(F.col("quote_time").isNotNull() & F.col("last").isNotNull())
-    day = F.date_trunc("day", F.col("quote_time")).cast("timestamp_ntz")
+    day = F.col("quote_time").cast("date").cast("timestamp_ntz")
     return flat.groupBy("symbol", day.alias("day")).agg(
         F.min_by("last", F.struct("quote_time", "last")).alias("open"),
         F.max("last").alias("high"),
@@ -81,7 +81,7 @@ def price_checks(quotes: DataFrame) -> DataFrame:
     reported under a NULL day. One grouped aggregate, combined map-side.
     """
     flat = flatten_quotes(quotes.distinct())
-    day = F.date_trunc("day", F.col("quote_time")).cast("timestamp_ntz")
+    day = F.col("quote_time").cast("date").cast("timestamp_ntz")
     last, low, high = F.col("last"), F.col("low"), F.col("high")
     return flat.groupBy("symbol", day.alias("day")).agg(
         F.count(F.lit(1)).alias("snapshots"),
@@ -181,11 +181,13 @@ def quote_gaps(spark: SparkSession, data_dir: str, gap_minutes: int = DEFAULT_GA
 
     flat = flatten_quotes(read_table(spark, data_dir, "quotes")).where(F.col("quote_time").isNotNull())
     times = flat.select(
-        "symbol", F.date_trunc("day", F.col("quote_time")).cast("timestamp_ntz").alias("day"), "quote_time"
+        "symbol", F.col("quote_time").cast("date").cast("timestamp_ntz").alias("day"), "quote_time"
     ).distinct()
     keyed = times.withColumn("_key", F.struct("symbol", "day"))
     paired = next_in_group(keyed, "_key", ["quote_time"], "quote_time", "next_time")
-    minutes = (F.unix_micros(F.col("next_time").cast("timestamp")) - F.unix_micros(F.col("quote_time").cast("timestamp"))) / 60_000_000
+    gap = F.col("next_time") - F.col("quote_time")
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
+    minutes = 1440 * part("DAY") + 60 * part("HOUR") + part("MINUTE") + part("SECOND") / 60
     return paired.where(F.col("next_time").isNotNull() & (minutes > gap_minutes)).select(
         "symbol", "day", F.col("quote_time").alias("gap_start"), F.col("next_time").alias("gap_end"),
         minutes.cast("double").alias("gap_minutes"),

@@ -152,7 +152,9 @@ def quarantine_bad_trades(spark: SparkSession, data_dir: str) -> DataFrame:
         "outcome", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     )
     tagged.write.partitionBy("outcome").parquet(out)
-    return spark.read.parquet(f"{out}/outcome=quarantine").select("src_file", "line_no", "guid", "reasons")
+    # The declared schema also reads an output in which one outcome, or both, has no rows.
+    written = spark.read.schema(tagged.schema).parquet(out)
+    return written.where("outcome = 'quarantine'").select("src_file", "line_no", "guid", "reasons")
 
 
 QUARANTINE_BAD_TRADES_SQL = f"""
@@ -266,7 +268,8 @@ def write_list_partitions(df: DataFrame, column: str, values: list[str], path: s
         unlisted = routed.where(F.col("part").isNull()).select(column).limit(5).collect()
         if unlisted:
             raise ValueError(f"values with no list partition, e.g. {[r[0] for r in unlisted]}")
-    routed.repartition("part").write.partitionBy("part").parquet(path)
+    # Adaptive execution splits a value that holds much of the table over several writers.
+    routed.hint("rebalance", "part").write.partitionBy("part").parquet(path)
 
 
 def list_partition_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,7 @@ def ccy_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct-values pass and no second shuffle.
     """
     m = mapped_lines(spark, data_dir).where(F.col("trade_date").isNotNull())
-    month = F.date_trunc("month", F.col("trade_date")).cast("timestamp_ntz")
+    month = F.trunc(F.col("trade_date").cast("date"), "month").cast("timestamp_ntz")
     sums = [
         F.sum(F.when(F.col("trade_ccy") == c, F.col("trade_amount"))).alias(c.lower()) for c in MAIN_CCYS
     ]

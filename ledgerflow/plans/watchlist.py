@@ -139,7 +139,7 @@ GROUP BY src_file, rec_start
 """
 
 
-RELATED_TO_PATTERN = r"^related to ([0-9]+)$"
+RELATED_TO_PATTERN = r"^related to ([0-9]+)\z"
 
 
 def record_networks(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.changelog import DELETE_OP, normalized_changes
-from ledgerflow.streaming.batches import complete_batches, latest_snapshot, write_batch
+from ledgerflow.streaming.batches import ANY_AGE, complete_batches, latest_snapshot, write_batch
 
 CHANGE_SCHEMA = (
     "change_id bigint, cpty_id bigint, op string, short_name string, full_name string, external_id string, "
@@ -71,7 +71,7 @@ def start_cpty_upserts(
         write_batch(merge_changes(current, batch, key, fields, "changed_at", "change_id"), table, batch_id)
 
     # A micro-batch takes every change file that has landed; the merge handles any batch size.
-    stream = spark.readStream.schema(CHANGE_SCHEMA).parquet(landing)
+    stream = spark.readStream.schema(CHANGE_SCHEMA).options(**ANY_AGE).parquet(landing)
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerflow.functions.feed import parse_message, trade_fields
 from ledgerflow.functions.text import to_day_first_date
 from ledgerflow.plans.feed import FEED_COLUMNS, split_feed
-from ledgerflow.streaming.batches import latest_snapshot, write_batch
+from ledgerflow.streaming.batches import ANY_AGE, latest_snapshot, write_batch
 
 FEED_SCHEMA = "feed_id bigint, line string, channel string, arrived_at timestamp_ntz"
 PARSED_SCHEMA = (
@@ -35,7 +35,7 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     ``files_per_batch`` caps a micro-batch; without it each batch takes every
     file that has landed.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.times import iso_to_utc
 from ledgerflow.plans.quotes import QUOTE_SCHEMA
-from ledgerflow.streaming.batches import write_batch
+from ledgerflow.streaming.batches import ANY_AGE, write_batch
 
 LATEST_SCHEMA = "symbol string, quote_time timestamp_ntz, last double, bid double, ask double"
 
@@ -39,7 +39,7 @@ def start_latest_quotes(
     The aggregate's state holds one row per symbol, so each snapshot is bounded
     by the number of symbols, not by the quotes read.
     """
-    reader = spark.readStream.schema(QUOTE_SCHEMA)
+    reader = spark.readStream.schema(QUOTE_SCHEMA).options(**ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing)

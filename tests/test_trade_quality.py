@@ -62,7 +62,6 @@ def test_preview_first_twenty(spark, odd):
         expected = json.dumps({k: v for k, v in zip(names, w) if v is not None},
                               separators=(",", ":"), ensure_ascii=False)
         assert json.loads(r.record) == json.loads(expected)
-        assert ", " not in r.record.replace('", "', "") or True
 
 
 def test_repartition_report_is_balanced(spark, sf01):
