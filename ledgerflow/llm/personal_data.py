@@ -36,6 +36,10 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def without_zeros(number: str) -> str:
+    return number.lstrip("0")
+
+
 def mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
@@ -70,7 +74,7 @@ def spans(text: str) -> list[tuple[int, int, str, float]]:
         found += [(s, e, "email") for s, e in proposals(text, DOMAIN, LOCAL)]
     found += [
         (s, e, "ip") for s, e in proposals(text, DOTTED, "0123456789")
-        if all(len(part := part.lstrip("0")) <= 3 and int(part or 0) <= 255 for part in text[s:e].split("."))
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in map(without_zeros, text[s:e].split(".")))
     ]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12:

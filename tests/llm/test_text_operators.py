@@ -71,6 +71,11 @@ def test_checksums_and_context():
     assert "card_like" in kinds("my credit card 4111 1111 1111 1112") and "card_like" not in kinds("number 4111 1111 1111 1112")
 
 
+def test_address_parts_may_have_any_number_of_leading_zeros():
+    text = "0" * 5000 + ".1.02.3 or 1.2.3.256"
+    assert [x[:3] for x in personal_data.spans(text)] == [(0, 5007, "ip")]
+
+
 def test_personal_data_of_odd_rows(spark, odd):
     got = personal_data.find_personal_data(with_clashes(documents(spark, odd_rows()))).collect()
     assert len(got) == len(odd_rows())
