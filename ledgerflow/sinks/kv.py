@@ -10,32 +10,34 @@ same segment.
 
 from __future__ import annotations
 
-import os
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 class FolderItemStore:
-    """Items as JSON-lines segments in a folder shared by all workers.
+    """Items as JSON-lines segments in a folder shared by all workers (a path, or a URI such as hdfs:// or s3://).
 
     ``put`` replaces segment ``<writer>-<batch>`` as a whole (written to a
     temporary name, then renamed), so repeating a batch never duplicates items.
     """
 
     def __init__(self, root: str):
-        self.root = root.split(":", 1)[1] if root.startswith("file:") else root
+        local = root.startswith("file:/") and not root.startswith("file://")
+        self.root = root.removeprefix("file:") if local else root
 
     def put(self, writer: int, batch: int, items: list[tuple[str, str]]) -> None:
-        os.makedirs(self.root, exist_ok=True)
-        final = os.path.join(self.root, f"segment-{writer:05d}-{batch:07d}.json")
-        tmp = os.path.join(self.root, f".tmp-{writer:05d}-{batch:07d}-{os.getpid()}")
-        with open(tmp, "w", encoding="utf-8") as f:
-            for _, doc in items:
-                f.write(doc + "\n")
-        os.replace(tmp, final)
+        store, folder = FileSystem.from_uri(self.root)
+        store.create_dir(folder, recursive=True)
+        name = f"segment-{writer:05d}-{batch:07d}.json"
+        unfinished = f"{folder}/.{name}-{uuid.uuid4().hex}"
+        with store.open_output_stream(unfinished) as out:
+            out.write("".join(f"{doc}\n" for _, doc in items).encode())
+        store.move(unfinished, f"{folder}/{name}")
 
 
 def write_items(
@@ -43,7 +45,7 @@ def write_items(
     key: str,
     store_factory: Callable[[], FolderItemStore],
     writers: int = 6,
-    batch_size: int = 25,
+    batch_size: int = 10_000,
     capacity_per_second: float | None = None,
     write_share: float = 1.0,
 ) -> None:
