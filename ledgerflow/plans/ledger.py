@@ -231,9 +231,10 @@ SELECT CAST(trade_id AS VARCHAR) AS trade_id, CAST(trunc(trade_amount) AS BIGINT
 
 # --- inserts into the catalog trade table ---------------------------------------------------
 
-def create_trade_table(spark: SparkSession, name: str, path: str) -> str:
-    """Create the catalog trade table at ``path`` if it does not exist yet."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING parquet LOCATION '{path}'")
+def create_trade_table(spark: SparkSession, name: str, path: str | None = None) -> str:
+    """Create the catalog trade table if it does not exist yet, at ``path`` or in the warehouse."""
+    location = f" LOCATION '{path}'" if path else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING parquet{location}")
     return name
 
 
@@ -276,10 +277,18 @@ def clean_trades_step(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {"cleaned": map_trades(frames["lines"], keep=("src_file", "line_no"))}
 
 
-def trades_to_catalog_custom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines in a named custom step, select its output, insert into the catalog trade table."""
+def trades_to_catalog_custom(
+    spark: SparkSession, data_dir: str, table: str | None = None, path: str | None = None,
+) -> DataFrame:
+    """Clean lines in a named custom step, select its output, insert into the catalog trade table.
+
+    Lines are added to ``table``, which is created on first use at ``path`` or in the
+    warehouse. Without a name a new table is made. Returns the lines added.
+    """
     out = run_folder(spark, "trades_to_catalog_custom")
-    table = create_trade_table(spark, table_name("trade", out), f"{out}/trade")
+    if table is None:
+        table, path = table_name("trade", out), path or f"{out}/trade"
+    create_trade_table(spark, table, path)
     frames = custom_step({"lines": read_table(spark, data_dir, "trade_rows")}, clean_trades_step)
     inserted = insert_trades(spark, table, select_from_collection(frames, "cleaned"), f"{out}/rejects")
     return inserted.select(*MAPPED_TRADE_COLUMNS)
@@ -305,14 +314,15 @@ def import_mapping(lines: DataFrame) -> DataFrame:
     )
 
 
-def append_partitioned_table(spark: SparkSession, df: DataFrame, table: str, path: str, key: str) -> None:
+def append_partitioned_table(spark: SparkSession, df: DataFrame, table: str, path: str | None, key: str) -> None:
     """Append ``df`` as Parquet partitioned by ``key`` and keep the catalog table in step.
 
     Creates the table on first use; later runs add any new columns to the table
     definition before appending and register the partitions they wrote.
     """
     if not spark.catalog.tableExists(table):
-        df.hint("rebalance", key).write.partitionBy(key).option("path", path).mode("append").saveAsTable(table)
+        location = {"path": path} if path else {}
+        df.hint("rebalance", key).write.partitionBy(key).options(**location).mode("append").saveAsTable(table)
         return
     existing = {f.name for f in spark.table(table).schema}
     new_cols = [f for f in df.schema if f.name not in existing]
@@ -325,12 +335,18 @@ def append_partitioned_table(spark: SparkSession, df: DataFrame, table: str, pat
     spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
-def import_trades_parquet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write raw trade lines as Parquet partitioned by raw ccy and register the catalog table."""
+def import_trades_parquet_catalog(
+    spark: SparkSession, data_dir: str, table: str | None = None, path: str | None = None,
+) -> DataFrame:
+    """Write raw trade lines as Parquet partitioned by raw ccy and register the catalog table.
+
+    Lines are added to ``table``, which is created on first use at ``path`` or in the
+    warehouse. Without a name a new table is made. Returns the whole table.
+    """
     out = run_folder(spark, "import_trades_parquet_catalog")
-    table = table_name("trades_parquet", out)
-    append_partitioned_table(spark, import_mapping(read_table(spark, data_dir, "trade_rows")), table,
-                             f"{out}/trades", "ccy")
+    if table is None:
+        table, path = table_name("trades_parquet", out), path or f"{out}/trades"
+    append_partitioned_table(spark, import_mapping(read_table(spark, data_dir, "trade_rows")), table, path, "ccy")
     return spark.table(table).select("guid", "trade_type", "amount", "ccy", "trade_date", "trader_id", "cpty_id")
 
 

@@ -67,3 +67,13 @@ def test_partitioned_import_adds_new_columns(spark):
     assert rows == [("g1", " EUR", None), ("g2", " DKK", "desk-1")]
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     assert parts == {"ccy= EUR", "ccy= DKK"}
+
+
+def test_loads_into_a_named_table_add_up(spark, sf001):
+    for load, name in ((lg.trades_to_catalog_custom, "named_trades"), (lg.import_trades_parquet_catalog, "named_import")):
+        path = run_folder(spark, name)
+        load(spark, sf001, table=name, path=path)
+        once = spark.table(name).count()
+        load(spark, sf001, table=name)
+        assert once > 0 and spark.table(name).count() == 2 * once
+        assert spark.read.parquet(path).count() == 2 * once
