@@ -29,3 +29,10 @@ def test_account_positions_number_rows_inside_blocks(spark, sf001):
     plan = _plan(accounts.account_positions(spark, sf001))
     numbering = [line for line in plan.splitlines() if "row_number()" in line and "Window [" in line]
     assert numbering and all("windowspecdefinition(_block" in line for line in numbering), numbering
+
+
+def test_late_messages_parse_each_line_once(spark, sf001):
+    from ledgerflow.plans import feed
+    plan = feed.late_feed_messages(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    parses = [line for line in plan.splitlines() if "parseJson" in line]
+    assert len(parses) == 1 and "Generate" in parses[0]
