@@ -6,9 +6,12 @@ quotes inside a field are doubled, and NULL is an empty field.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.session import hadoop_fs
 
@@ -45,25 +48,38 @@ def write_csv_spread(df: DataFrame, path: str, partitions: int, mode: str = "err
     write_csv(df.repartition(partitions), path, mode=mode)
 
 
-# Rows per output file before a writer starts a new file in the same folder.
-MAX_RECORDS_PER_FILE = 5_000_000
+def spread_by_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = 5_000_000) -> DataFrame:
+    """Shuffle ``df`` for a write into key folders: few folders per task, and no task with far more than its share.
+
+    There is a task for every core, and more of them where tasks would get over ``rows_per_task``
+    rows. A key with more rows than a task's share is dealt out over several tasks by a hash of
+    the row. Fewer keys than tasks can be that large, so their list is broadcast.
+    """
+    total = df.count()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+    share = max(1.0, total / tasks)
+    sizes = df.groupBy(*[F.col(k).alias(f"_large_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.where(F.col("_rows") > share).withColumn("_parts", F.ceil(F.col("_rows") / share))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_large_{k}")) for k in keys])
+    part = F.pmod(F.xxhash64(*df.columns), F.coalesce("_parts", F.lit(1)))
+    dealt = df.join(F.broadcast(large), same, "left").withColumn("_part", part)
+    return dealt.repartition(tasks, *keys, "_part").select(*df.columns)
 
 
 def write_csv_by_keys(
     df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None, mode: str = "errorifexists",
-    max_records_per_file: int = MAX_RECORDS_PER_FILE,
+    max_records_per_file: int | None = None,
 ) -> None:
     """Write ``key=value`` folders.
 
     With ``partitions`` the rows are first spread round robin over that many tasks,
-    so each folder gets up to that many files. Without it the rows are
-    rebalanced by the keys: adaptive execution merges small folders into one
-    task and splits a hot folder over several tasks (several files), so no task
-    writes a skewed share. Files are also cut at ``max_records_per_file`` rows.
+    so each folder gets up to that many files. Without it small folders are written
+    by one task each and large ones by several (:func:`spread_by_keys`). With
+    ``max_records_per_file`` a task starts a new file after that many rows.
     """
-    data = df.repartition(partitions) if partitions else df.hint("rebalance", *keys)
-    write_csv(data, path, mode=mode, partition_by=keys,
-              options={"maxRecordsPerFile": str(max_records_per_file)})
+    data = df.repartition(partitions) if partitions else spread_by_keys(df, keys)
+    options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
+    write_csv(data, path, mode=mode, partition_by=keys, options=options)
 
 
 def data_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:

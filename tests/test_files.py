@@ -57,8 +57,7 @@ def test_bucketed_tables(spark, sf01):
 def test_bucketed_round_trip(spark, sf01):
     from tests.oracle import rows_of_spark
     fl.bucketed_trade_tables(spark, sf01)
-    names = [t.name for t in spark.catalog.listTables() if t.name.startswith("trades_bucketed_")]
-    table = spark.table(sorted(names)[-1])
+    table = spark.table(fl.BUCKETED_TABLE)
     got = rows_of_spark(table.select(*fl.RAW_TRADE_COLUMNS))
     want = rows_of_spark(fl.read_table(spark, sf01, "trade_rows").select(*fl.RAW_TRADE_COLUMNS))
     assert got == want
@@ -66,9 +65,41 @@ def test_bucketed_round_trip(spark, sf01):
 
 def test_one_file_per_folder_and_bucket(spark, sf01):
     stats = fl.bucketed_trade_tables(spark, sf01).collect()
-    names = [t.name for t in spark.catalog.listTables() if t.name.startswith("trades_by_ccy_")]
-    table = spark.table(sorted(names)[-1])
+    table = spark.table(fl.BY_CCY_TABLE)
     per_pair = table.select("ccy", fl.bucket_id("guid", 5).alias("b"), F.col("_metadata.file_path").alias("f"))
     worst = per_pair.groupBy("ccy", "b").agg(F.count_distinct("f").alias("n")).agg(F.max("n")).first()[0]
     assert worst == 1
     assert sum(r.rows for r in stats) == duck(sf01).execute("select count(*) from trade_rows").fetchone()[0]
+
+
+def test_second_bucketed_run_replaces_the_tables(spark, sf001):
+    bucketed = lambda: {t.name for t in spark.catalog.listTables() if t.name.startswith("trades_b")}
+    first = fl.bucketed_trade_tables(spark, sf001)
+    before, tables = sorted(map(tuple, first.collect()), key=str), bucketed()
+    again = fl.bucketed_trade_tables(spark, sf001)
+    assert bucketed() == tables >= {fl.BY_CCY_TABLE, fl.BUCKETED_TABLE}
+    assert sorted(map(tuple, again.collect()), key=str) == before
+
+
+def test_guids_split_over_files_are_counted_for_null_currencies(spark):
+    # Made-up tables: a guid without a currency must not be lost in the join of the figures.
+    rows = spark.createDataFrame([("g1", None), ("g2", "EUR")], "guid string, ccy string")
+    folder = run_folder(spark, "null_currency_test")
+    full = rows.selectExpr("guid", "ccy", *[f"CAST(NULL AS STRING) AS {c}" for c in fl.RAW_TRADE_COLUMNS if c not in rows.columns])
+    full.write.parquet(f"{folder}/trade_rows.parquet")
+    got = {(r.ccy, r.rows, r.files, r.split_guids) for r in fl.bucketed_trade_tables(spark, folder).collect()}
+    assert got == {(None, 1, 1, 0), ("EUR", 1, 1, 0)}
+
+
+def test_key_folders_are_written_by_several_tasks(spark):
+    from ledgerflow.sinks.files import spread_by_keys
+    # Made-up rows: one key holds half of them, and NULL a quarter.
+    rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 4 = 3 THEN 'k' || id % 100 END AS key")
+    spread = spread_by_keys(rows, ["key"], rows_per_task=250)
+    assert spread.columns == rows.columns
+    placed = spread.withColumn("task", F.spark_partition_id())
+    assert spread.rdd.getNumPartitions() == 16
+    tasks = {r.key: r.n for r in placed.groupBy("key").agg(F.count_distinct("task").alias("n")).collect()}
+    assert tasks["hot"] >= 4 and tasks[None] >= 2 and tasks["k3"] == 1
+    assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < 1500
+    assert {r.id for r in spread.collect()} == set(range(4000))
