@@ -1,9 +1,9 @@
 """Find and remove lines that many documents of one site share.
 
-Each distinct text is reduced to the set of hashes of its lines before any shuffle, and
-copies of a text count once, so a page that was merely crawled a thousand times does not
-look like a template. Line counts combine map-side per site and line. What leaves the
-count is small: a site has at most (mean lines per text / share) lines above a share.
+Each distinct text is reduced to the set of hashes of its lines before any shuffle. Copies
+and near copies of a text count once, so an article that was crawled a thousand times, or
+went through many small edits, does not look like a template. Line counts combine map-side
+per site and line. What leaves the count is small: a site has at most (mean lines per text / share) lines above a share.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import WHITE, stored
+from ledgerflow.llm.near_copies import near_copies, sketch
+from ledgerflow.llm.tables import WHITE, stored, window_hashes, words_of
 from ledgerflow.session import read_table
 
 
@@ -28,16 +29,24 @@ def common_lines(docs: DataFrame, share: float, min_texts: int) -> DataFrame:
     """One row per site with any common line: ``site`` and the hashes ``common``.
 
     A line is common when at least ``share`` of the site's distinct texts and at least
-    ``min_texts`` of them contain it. ``docs`` needs ``source`` (the site; NULL is a site of
+    ``min_texts`` of them contain it. Near copies count as one text, with the lines of them all;
+    so do pages with hardly a word besides their template. ``docs`` needs ``source`` (the site; NULL is a site of
     its own) and ``text``. Blank lines are never common.
     """
     keys = F.array_distinct(F.transform(lines_of(F.col("text")), line_key))
-    texts = docs.where(F.col("text").isNotNull()).select(
-        F.col("source").alias("site"), F.xxhash64("text", F.char_length("text")).alias("copy"), keys.alias("keys")
-    ).dropDuplicates(["site", "copy"])
-    texts = stored(texts.select("site", "keys"), "line-keys")
-    totals = texts.groupBy("site").agg(F.count(F.lit(1)).alias("texts"))
-    counts = texts.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count(F.lit(1)).alias("n"))
+    hashed = docs.where(F.col("text").isNotNull()).select(
+        F.col("source").alias("site"), F.xxhash64("source", "text", F.char_length("text")).alias("id"), keys.alias("keys"),
+        F.transform(words_of(F.lower("text")), lambda word: F.xxhash64(word)).alias("hashes"),
+    )
+    texts = hashed.withColumn("sketch", sketch(window_hashes(F.col("hashes")))).drop("hashes").dropDuplicates(["site", "id"])
+    texts = stored(texts, "line-keys")
+    groups = texts.join(near_copies(texts), F.col("id") == F.col("node"), "left")
+    alone, grouped = groups.where(F.col("label").isNull()), groups.where(F.col("label").isNotNull())
+    heads = alone.select("site").unionAll(grouped.select("site", "label").distinct().select("site"))
+    totals = heads.groupBy("site").agg(F.count(F.lit(1)).alias("texts"))
+    once = grouped.select("site", "label", F.explode("keys").alias("key")).distinct()
+    lines = alone.select("site", F.explode("keys").alias("key")).unionAll(once.select("site", "key"))
+    counts = lines.groupBy("site", "key").agg(F.count(F.lit(1)).alias("n"))
     often = counts.where((F.col("n") >= min_texts) & (F.col("key") != line_key(F.lit("")))).join(totals.withColumnRenamed("site", "s"), F.col("site").eqNullSafe(F.col("s")))
     over = often.where(F.col("n") >= share * F.col("texts"))
     return stored(over.groupBy("site").agg(F.collect_list("key").alias("common")), "common-lines")
@@ -55,7 +64,7 @@ def kept_lines(text: Column, common: Column) -> Column:
 
 
 def drop_site_lines(docs: DataFrame, share: float = 0.05, min_texts: int = 5) -> DataFrame:
-    """Remove lines that at least ``share`` of a site's distinct texts contain.
+    """Remove lines that at least ``share`` of a site's distinct texts contain (near copies are one text).
 
     Returns the columns of ``docs`` with the cleaned ``text``, plus ``lines_dropped`` (which
     replaces an input column of that name). Every row stays: a text of nothing but common

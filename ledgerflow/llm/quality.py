@@ -11,18 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.lines import common_lines, kept_lines, lines_of, with_common_lines
-from ledgerflow.llm.tables import WHITE, words_of
+from ledgerflow.llm.tables import WHITE, window_hashes, words_of
 from ledgerflow.session import read_table
 
 SYMBOLS = r"[^#*$%&|<>]+"
 
 
-def window_hashes(hashes: Column) -> Column:
-    """One hash for every 3-word window, from the words' hashes."""
-    windows = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
-    return F.slice(windows, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
-
-
 def window_order(windows: Column) -> Column:
     """Windows sorted by hash, each packed with its start: NULL if no window repeats.
 
@@ -60,7 +54,8 @@ def quality_rules(docs: DataFrame, share: float = 0.05, min_texts: int = 10, min
 
     ``base_failed``: fewer than 50 words, or more than half of the words lie in 3-word
     windows that the text repeats. ``n_left`` counts the words outside lines that at least
-    ``share`` of the distinct texts of the source, and at least ``min_texts``, contain. A
+    ``share`` of the distinct texts of the source, and at least ``min_texts``, contain, near
+    copies counting as one. A
     document is depleted, and not kept, if less than ``min_left`` of its words are left.
     A NULL text counts as empty: no words, not kept.
     """

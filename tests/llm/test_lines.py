@@ -38,6 +38,23 @@ def test_copies_of_one_text_are_one_text(spark):
     assert (1, "the article\nwas crawled often") in result(documents(spark, rows))
 
 
+def near_copies_among_pages():
+    """50 versions of one article with a word changed in each, and 50 other pages under the same menu."""
+    menu = "Home | News | About us"
+    article = [" ".join(f"w{line}x{k}" for k in range(12)) for line in range(8)]
+    rows = []
+    for i in range(50):
+        changed = [line.replace(f"w{i % 8}x{i % 12} ", f"edit{i} ") for line in article]
+        rows.append((i, "\n".join([menu, *changed]), "x"))
+    return rows + [(100 + i, menu + "\n" + " ".join(f"page{i}x{k}" for k in range(60)), "x") for i in range(50)]
+
+
+def test_near_copies_count_as_one_text(spark):
+    rows = near_copies_among_pages()
+    got = dict(result(documents(spark, rows)))
+    assert got == {i: text.split("\n", 1)[1] for i, text, _ in rows}
+
+
 def test_text_of_common_lines_only_becomes_empty(spark):
     rows = [(0, "menu", "x")] + [(i, f"menu\nown {i}", "x") for i in range(1, 9)]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in drop_site_lines(documents(spark, rows)).collect()}

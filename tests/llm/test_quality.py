@@ -3,6 +3,7 @@ from collections import Counter
 
 from ledgerflow.llm.quality import quality_rules
 from tests.llm.rows import documents, odd_rows, with_clashes
+from tests.llm.test_lines import near_copies_among_pages
 
 
 def rules_by_hand(text):
@@ -37,6 +38,11 @@ def test_depleted_documents_go(spark):
     assert got[0].n_left == 3 and got[100].n_left == 80
 
 
+def test_near_copies_are_not_depleted(spark):
+    rows = near_copies_among_pages()
+    assert all(r.kept for r in check(documents(spark, rows), rows).values())
+
+
 def test_empty_table(spark):
     assert quality_rules(documents(spark, [])).collect() == []
 
