@@ -1,15 +1,14 @@
-"""Find licence notices in texts with a positional index of rare licence words.
+"""Find licence notices in texts by the rarest of their words that each text holds.
 
-Every notice is looked up by its rarest words, where rarity is measured over the whole
-corpus. Where such a word stands in a text, the notice's own positions say where the notice
-would begin. Beginnings on which its rare words agree are candidates, and a candidate counts
-only if the mandatory phrases stand at their places, word for word.
+A notice can stand only in a text that holds every word of its mandatory phrases. The one of
+them that is rarest in that text says where the notice could begin, and it counts only if the
+mandatory phrases stand at their places, word for word. What is found in a text thus depends
+on that text alone.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,6 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa", ("cc by sa",)),
     ("reserved", "all rights reserved", ("all rights reserved",)),
 ]
-ANCHORS = 3
 
 KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz"
 TABLE = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).lower().encode() in {bytes([k]) for k in KEPT} else 32 for c in range(256))
@@ -52,9 +50,12 @@ class Notice:
     label: str
     words: list[bytes]
     phrases: list[tuple[int, list[bytes]]]
-    anchors: list[bytes] = field(default_factory=list)
     named: bool = False
 
+    def __post_init__(self):
+        #: Every word of the mandatory phrases, with one of its positions in the notice.
+        self.places = {word: i + k for i, phrase in self.phrases for k, word in enumerate(phrase)}
+
 
 def notices() -> list[Notice]:
     """All notices; each licence name is a notice of its own that must stand in full."""
@@ -66,45 +67,24 @@ def notices() -> list[Notice]:
 
 
 KNOWN = notices()
+MANDATORY = {word for notice in KNOWN for word in notice.places}
 
 
-def document_counts(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
-    """In how many texts each word of the (small, fixed) vocabulary occurs."""
-
-    def count(columns):
-        seen = Counter(w for text in columns["text"] for w in vocabulary.intersection(words_of(text)))
-        return {"word": [w.decode() for w in seen], "n": list(seen.values())}
-
-    counts = map_batches(docs.select("text"), count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r.word.encode(): r.n for r in counts.collect()}
-
-
-def rare_word_index(counts: dict[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
-    """For each notice's rarest words, the notice and the word's positions in it."""
-    index = defaultdict(list)
-    for n, notice in enumerate(KNOWN):
-        for word in sorted(set(notice.words), key=lambda w: (counts.get(w, 0), w))[: 1 if notice.named else ANCHORS]:
-            index[word] += [(n, i) for i, w in enumerate(notice.words) if w == word]
-    return dict(index)
-
-
-def find_notices(words: list[bytes], index: dict[bytes, list[tuple[int, int]]]) -> list[tuple[int, int, float]]:
+def find_notices(words: list[bytes]) -> list[tuple[int, int, float]]:
     """``(notice, first word, share of its words that stand in place)`` for every confirmed notice."""
-    rare = index.keys() & set(words)
-    if not rare:
-        return []
-    votes: Counter = Counter()
-    for at, word in enumerate(words):
-        if word in rare:
-            votes.update((n, at - i) for n, i in index[word])
+    held = MANDATORY.intersection(words)
     out = []
-    for (n, start), agreed in votes.items():
-        notice = KNOWN[n]
-        if not notice.named and agreed < 2:
+    for n, notice in enumerate(KNOWN):
+        if not notice.places.keys() <= held:
             continue
-        if all(start + i >= 0 and words[start + i : start + i + len(p)] == p for i, p in notice.phrases):
-            fit = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice.words))
-            out.append((n, start, fit / len(notice.words)))
+        rarest = min(notice.places, key=words.count)
+        at = -1
+        for _ in range(words.count(rarest)):
+            at = words.index(rarest, at + 1)
+            start = at - notice.places[rarest]
+            if all(start + i >= 0 and words[start + i : start + i + len(p)] == p for i, p in notice.phrases):
+                fit = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice.words))
+                out.append((n, start, fit / len(notice.words)))
     return sorted(out, key=lambda x: (x[1], x[0]))
 
 
@@ -116,12 +96,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     before their first word start below 0), ``named`` (a licence name by itself) and ``score``,
     the share of the notice that stands in place. NULL and empty texts have no words.
     """
-    index = rare_word_index(document_counts(docs, {w for notice in KNOWN for w in notice.words}))
-
     def scan(columns):
         split = [words_of(text) for text in columns["text"]]
         found = [
-            [{"label": KNOWN[n].label, "start": start, "named": KNOWN[n].named, "score": fit} for n, start, fit in find_notices(words, index)]
+            [{"label": KNOWN[n].label, "start": start, "named": KNOWN[n].named, "score": fit} for n, start, fit in find_notices(words)]
             for words in split
         ]
         return {"doc_id": columns["doc_id"], "n_words": [len(words) for words in split], "found": found}

@@ -133,6 +133,22 @@ def test_licence_notice_in_a_file(spark):
     assert found[1] == ["mit"] and found[2] == []
 
 
+def test_licence_labels_do_not_depend_on_other_texts(spark):
+    short = "Permission is hereby granted, free of charge."
+    others = [(10 + i, "permission is hereby granted free of it", "a") for i in range(5)]
+    for rows in ([(1, short, "a")], [(1, short, "a"), *others]):
+        found = {r.doc_id: [(x.label, x.start) for x in r.found] for r in licenses.scan_licenses(documents(spark, rows)).collect()}
+        assert found.pop(1) == [("mit", 0)] and not any(found.values())
+
+
+def test_every_notice_is_found_by_its_mandatory_phrases():
+    for n, notice in enumerate(licenses.KNOWN):
+        words = [b"other"] * len(notice.words)
+        for i, phrase in notice.phrases:
+            words[i : i + len(phrase)] = phrase
+        assert (n, 2) in [x[:2] for x in licenses.find_notices([b"of", b"is", *words, b"free"])]
+
+
 def test_page_parts_in_unseen_layouts():
     model = page_text.train(page_text.labelled_pages())
     right = total = 0
