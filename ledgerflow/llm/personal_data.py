@@ -19,6 +19,17 @@ DOTTED = re.compile(r"\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Length of an account number by country; other codes have no such numbers.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 # Words near a span that make the kind likely or unlikely.
@@ -44,6 +55,24 @@ def mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def ibans(text: str):
+    """``(start, end)`` of every account number with a valid checksum.
+
+    Capitals and digits that follow a number look like more of it, so it ends where its
+    country's length is reached.
+    """
+    at = 0
+    while m := IBAN.search(text, at):
+        at = m.start() + 1
+        length, end = IBAN_LENGTHS.get(m[0][:2], 0), 0
+        while length and end < len(m[0]):
+            length -= m[0][end] != " "
+            end += 1
+        if not length and end and m[0][end : end + 1] in ("", " ") and mod97(m[0][:end].replace(" ", "")):
+            at = m.start() + end
+            yield m.start(), at
+
+
 def proposals(text: str, suffix: re.Pattern, letters: str):
     """Leftmost matches of (one or more ``letters``) + ``suffix``, in time linear in the text.
 
@@ -87,10 +116,7 @@ def spans(text: str) -> list[tuple[int, int, str, float]]:
     for m in PHONE.finditer(text):
         if 9 <= len(NOT_DIGIT.sub("", m[0])) <= 15:
             found.append((*m.span(), "phone"))
-    for m in IBAN.finditer(text):
-        plain = m[0].replace(" ", "")
-        if 15 <= len(plain) <= 34 and mod97(plain):
-            found.append((*m.span(), "iban"))
+    found += [(s, e, "iban") for s, e in ibans(text)]
     scored = [(start, end, kind, score(text, start, end, kind)) for start, end, kind in found]
     kept = [x for x in scored if x[2] in BASE or x[3] >= 0.5]
     return sorted(kept, key=lambda x: (x[0], KINDS.index(x[2])))

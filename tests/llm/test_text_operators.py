@@ -71,6 +71,20 @@ def test_checksums_and_context():
     assert "card_like" in kinds("my credit card 4111 1111 1111 1112") and "card_like" not in kinds("number 4111 1111 1111 1112")
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published example account numbers, in made-up bank details.
+    def found(text):
+        return [text[start:end] for start, end, kind, _ in personal_data.spans(text) if kind == "iban"]
+
+    belgian, austrian, british = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32"
+    for number in (belgian, austrian, british, belgian.replace(" ", "")):
+        for after in ("", " BIC KREDBEBB", " KREDBEBB", " 2024", " 2024 EUR 100", ", BIC"):
+            assert found(f"pay to {number}{after}") == [number]
+    assert found(f"{belgian} {austrian} {british}") == [belgian, austrian, british]
+    assert found(f"REF AB12 3456 7890 {belgian}") == [belgian]
+    assert found("BE68 5390 0754 7035 BIC") == []
+
+
 def test_address_parts_may_have_any_number_of_leading_zeros():
     text = "0" * 5000 + ".1.02.3 or 1.2.3.256"
     assert [x[:3] for x in personal_data.spans(text)] == [(0, 5007, "ip")]
