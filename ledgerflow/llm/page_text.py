@@ -34,9 +34,13 @@ def seen(tree: PageTree) -> list[list[str]]:
     for element, text, linked in tree.texts:
         size[element] += len(text)
         links[element] += linked
+    # Most bodies hold only sections; one with text or paragraphs of its own is often the article itself.
+    holders = {element for element, _, _ in tree.texts} | {p for p, tag in zip(tree.parent, tree.tag) if tag not in SECTIONS}
     out = []
-    for tag, hints, n, linked in zip(tree.tag, tree.hints, size, links):
+    for i, (tag, hints, n, linked) in enumerate(zip(tree.tag, tree.hints, size, links)):
         row = [f"tag {tag}", *(f"hint {hint}" for hint in hints)]
+        if tag == "body":
+            row = ["body of text" if i in holders else "body of sections"]
         if n:
             row += [f"size {min(4, int(math.log(n, 4)))}", f"links {(3 * linked) // n}"]
         out.append(row)
@@ -163,7 +167,20 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
             body = f'<{rng.choice(("div", "main"))} class="{rng.choice(("wrapper", "container", "page", "row"))}">{body}{other()}</div>'
         return "<html><body>" + "".join(other() for _ in range(rng.randint(1, 4))) + body + "".join(other() for _ in range(rng.randint(1, 4)))
 
-    return [page() for _ in range(count)]
+    def bare() -> str:
+        """A page whose text stands in no part of its own: plain text, or blocks, at times between a menu and a footer."""
+        if rng.random() < 0.3:
+            return f'<body data-content="1">{words(1, 400)}'
+        heading = f"<h1>{words(1, 12)}</h1>" if rng.random() < 0.7 else ""
+        before, after = (other() if rng.random() < 0.5 else "" for _ in range(2))
+        return f'<body data-content="1">{before}{heading}{"".join(block() for _ in range(rng.randint(1, 14)))}{after}'
+
+    def stray() -> str:
+        """A page with a line of its own beside the article."""
+        line = rng.choice((f'<h1 data-content="0">{words(1, 5)}</h1>', f'<p data-content="0">{words(1, 12)}</p>'))
+        return f'<html><body>{line}{other()}<article data-content="1">{"".join(block() for _ in range(rng.randint(2, 14)))}</article>{other()}'
+
+    return [page() for _ in range(count)] + [bare() for _ in range(count)] + [stray() for _ in range(count // 20)]
 
 
 def extract_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:

@@ -49,9 +49,20 @@ def parse(page: str) -> PageTree:
             parts.append(text := html.unescape(text))
             linked += len(text) * in_link
 
+    def open_body() -> None:
+        """Text and blocks stand in a body, whether or not the page has tags for it."""
+        if tree.tag[opened[-1]] in ("page", "html"):
+            if "body" not in tree.tag:
+                tree.parent.append(opened[-1])
+                tree.tag.append("body")
+                tree.hints.append(set())
+                tree.label.append(tree.label[opened[-1]])
+            opened.append(tree.tag.index("body"))
+
     def flush() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
+            open_body()
             tree.texts.append((opened[-1], text, min(linked, len(text))))
         parts.clear()
         linked = 0
@@ -82,6 +93,8 @@ def parse(page: str) -> PageTree:
             in_link = False
             while len(opened) > 1 and tree.tag[opened[-1]] in ENDS.get(name, {"p"}):
                 opened.pop()
+            if name not in ("html", "head", "body"):
+                open_body()
             words = {w for values in HINT.findall(m[3]) for w in WORD.findall("".join(values).lower())}
             known = LABEL.search(m[3])
             tree.parent.append(opened[-1])

@@ -190,6 +190,16 @@ def test_page_text(spark):
     assert len(got) == 6 and all(r.text == "" for r in got if r.page_id in (2, 3))
 
 
+def test_pages_without_html_and_body_tags():
+    model = page_text.train(page_text.labelled_pages())
+    assert model.text("Just plain text of a page.") == "Just plain text of a page."
+    assert model.text("<h1>Fish</h1><p>We eat fish.</p><p>And chips.</p>") == "Fish\nWe eat fish.\nAnd chips."
+    assert model.text("<!DOCTYPE html><title>T</title><p>One paragraph.") == "One paragraph."
+    menu = '<nav><a href="/">Home</a> <a href="/a">About</a></nav>'
+    assert model.text(f"{menu}<h1>Fish</h1><p>We eat fish.</p><p>And chips.</p><footer>Copyright</footer>") == "Fish\nWe eat fish.\nAnd chips."
+    assert model.text(menu) == ""
+
+
 def test_supplied_pages(spark, sf001):
     for r in page_text.page_texts(spark, sf001).join(spark.read.parquet(f"{sf001}/pages.parquet"), "page_id").collect():
         article = r.html[r.html.index("<article>") : r.html.index("</article>")]
