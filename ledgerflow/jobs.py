@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import (
-    accounts, counterparties, feed, files, generators, kv, ledger, quotes, trade_quality, trade_reports, watchlist,
+    accounts, counterparties, feed, files, generators, kv, ledger, quotes, trade_erasure, trade_quality, trade_reports,
+    watchlist,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -57,6 +58,7 @@ JOBS: dict[str, Job] = {
     "account_balance_by_ccy_after_erasure": accounts.account_balance_by_ccy_after_erasure,
     "shared_cpr_accounts": accounts.shared_cpr_accounts,
     "shared_bank_accounts": accounts.shared_bank_accounts,
+    "erase_trades_by_guid": trade_erasure.erase_trades_by_guid,
     # Watch list.
     "fill_sparse_records": watchlist.fill_sparse_records,
     "fill_sparse_by_record": watchlist.fill_sparse_by_record,

@@ -72,21 +72,19 @@ def read_json_array(spark: SparkSession, paths: str | Sequence[str], schema: T.S
     return spark.read.option("multiLine", "true").schema(schema).json(paths)
 
 
-def read_json_lines(
-    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str | None = None,
-    sampling_ratio: float = 1.0,
-) -> DataFrame:
-    """Read JSON Lines: one object per line, nested objects as structs.
+def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the files below ``root`` (nested): ``src_file``, ``line`` and ``message``.
 
-    With ``schema`` there is no inference pass; without it Spark infers the
-    schema from a ``sampling_ratio`` share of the lines first (an extra scan).
+    ``src_file`` is relative to ``root``. ``message`` is the line as a VARIANT, or NULL if it is
+    not exactly one JSON object. Each line keeps its own fields, in any order, so no schema is
+    inferred and a field that few files have is not lost. Large files are split over tasks.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("samplingRatio", sampling_ratio)
-    return reader.json(paths)
+    from ledgerflow.functions.feed import parse_message
+
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    named = with_relative_path(lines, root, "src_file").select("src_file", F.col("value").alias("line"))
+    # Parsed below explode, a line is parsed once, whatever is read from the message.
+    return named.select("src_file", "line", F.explode(F.array(parse_message(F.col("line")))).alias("message"))
 
 
 def with_line_positions(

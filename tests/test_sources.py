@@ -40,15 +40,17 @@ def test_line_positions_across_splits(spark):
     assert got == {i: i for i in range(20000)}
 
 
-def test_json_lines_inferred_with_nested_objects(spark):
+def test_json_lines_of_any_fields(spark):
     from ledgerflow.sources.files import read_json_lines
     root = run_folder(spark, "json_lines_test")
-    os.makedirs(_local(root), exist_ok=True)
+    os.makedirs(os.path.join(_local(root), "2021", "a b+c"))
     # Made-up customer records, one JSON object per line, with a nested address.
-    with open(os.path.join(_local(root), "customers.ndjson"), "w", encoding="utf-8") as f:
-        f.write('{"first_name":"Ana","address":{"city":"Aarhus","zip":"08000"}}\n')
-        f.write('{"first_name":"Bo","address":{"city":"Odense","zip":"5000"},"vip":true}\n')
-    df = read_json_lines(spark, root)
-    assert df.schema["address"].dataType.simpleString() == "struct<city:string,zip:string>"
-    rows = sorted((r.first_name, r.address.zip, r.vip) for r in df.collect())
-    assert rows == [("Ana", "08000", None), ("Bo", "5000", True)]
+    with open(os.path.join(_local(root), "2021", "a b+c", "one%20.ndjson"), "w", encoding="utf-8") as f:
+        f.write('{"first_name":"Ana","address":{"city":"Aarhus","zip":"08000"}}\r\n\n')
+        f.write('{"vip":true,"first_name":"Bo"}\nnot json\n[1]\n{"first_name":"C"} {}')
+    field = lambda path: f"variant_get(message, '$.{path}', 'string')"
+    rows = read_json_lines(spark, root).selectExpr("src_file", field("first_name"), field("address.zip"), "message IS NULL")
+    got = [tuple(r) for r in rows.collect()]
+    assert {r[0] for r in got} == {"2021/a b+c/one%20.ndjson"}
+    assert sorted(got, key=str) == sorted([(got[0][0], *r) for r in [
+        ("Ana", "08000", False), ("Bo", None, False), *[(None, None, True)] * 4]], key=str)
