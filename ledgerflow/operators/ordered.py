@@ -18,34 +18,29 @@ third of all rows is spread over many tasks like any other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 1 << 18
+MOST_BLOCKS = 10_000  # beyond, blocks grow instead of their number
 
 
-def block_width(df: DataFrame, order: str, rows_per_block: int) -> tuple[int, int]:
-    """Minimum order value and a block width giving about ``rows_per_block`` rows per block.
+def with_blocks(df: DataFrame, order: str, rows_per_block: int) -> DataFrame:
+    """Add ``_block``: consecutive ranges of ``order`` holding about ``rows_per_block`` rows each.
 
-    One tiny aggregate (min, max, count) reaches the driver; the width follows
-    from the value range, so dense or sparse order columns both give a summary
-    of about ``count / rows_per_block`` rows.
+    The borders are quantiles of ``order``, so far-off values, gaps, and many groups that all
+    count from 1 make no block larger. Rows equal in ``order`` share a block. Only the row count
+    and the borders reach the driver.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
-    if n == 0 or lo is None:
-        return 0, 1
-    span = int(hi) - int(lo) + 1
-    width = max(1, -(-span * rows_per_block // max(1, n)))
-    return int(lo), int(width)
-
-
-def with_blocks(df: DataFrame, order: str, rows_per_block: int) -> DataFrame:
-    """Add ``_block``: consecutive ranges of ``order`` holding about ``rows_per_block`` rows each."""
-    lo, width = block_width(df, order, rows_per_block)
-    # Integer division keeps exact block numbers for order values beyond 2^53.
-    return df.withColumn("_block", F.expr(f"(`{order}` - {lo}L) div {width}L"))
+    blocks = min(-(-df.count() // rows_per_block), MOST_BLOCKS)
+    borders = df.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.25 / blocks) if blocks > 1 else []
+    # One border is the least there can be; a table that fits in one block is cut at 0.
+    splits = [-math.inf, *sorted(set(borders or [0.0])), math.inf]
+    return Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(df)
 
 
 def _join_on(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,6 +72,19 @@ def positions(
     return joined.withColumn(name, pos).drop("_block", "_offset")
 
 
+def positions_across(df: DataFrame, group: str, order: str, name: str = "pos", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add the 0-based position of each row by ``group``, then ``order``, without sorting the whole table.
+
+    Rows are numbered within their group (a file, say); the groups' row counts, added up in
+    order, say where each group starts. Rows equal in both columns get successive positions.
+    """
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)  # over one row per group
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    numbered = _join_on(positions(df, order, "_within", [group], rows_per_block), starts, [group])
+    return numbered.withColumn(name, F.col("_start") + F.col("_within")).drop("_start", "_within")
+
+
 def rows_at_positions(
     df: DataFrame, order: str, wanted: Sequence[int], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
 ) -> DataFrame:
@@ -96,7 +104,7 @@ def rows_at_positions(
     starts = summary.select(F.col("_offset").alias("_key"), F.lit(0).alias("_kind"), "_block", "_offset")
     asks = targets.select(
         F.col("position").alias("_key"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_block"), F.lit(None).cast("bigint").alias("_offset"),
+        F.lit(None).alias("_block"), F.lit(None).cast("bigint").alias("_offset"),
     )
     upto = Window.orderBy("_key", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     located = (

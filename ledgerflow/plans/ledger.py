@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.times import wall_clock
 from ledgerflow.functions.trades import MAPPED_TRADE_COLUMNS, map_trades, mapped_trade_columns
 from ledgerflow.operators.mapping import apply_mapping
-from ledgerflow.operators.ordered import sorted_positions
+from ledgerflow.operators.ordered import positions_across, sorted_positions
 from ledgerflow.operators.validation import over_length_columns
 from ledgerflow.operators.versions import TRADE_LINE_ORDER, latest_trade_lines
 from ledgerflow.plans.trade_quality import DEFAULT_RUN_TIME, TRADE_TABLE_TEXT_LIMITS
@@ -253,7 +253,7 @@ def insert_trades(spark: SparkSession, table: str, mapped: DataFrame, rejects: s
     tagged.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason").write.parquet(rejects)
     ok = tagged.where(F.col("reason").isNull())
     start = spark.table(table).agg(F.max("trade_id")).first()[0] or 0
-    numbered = sorted_positions(ok, ["src_file", "line_no"], name="_n")
+    numbered = positions_across(ok, "src_file", "line_no", name="_n")
     rows = numbered.withColumn("trade_id", (F.lit(start) + F.col("_n") + 1).cast("bigint"))
     before = spark.table(table).count()
     insert_by_name(rows, table)
