@@ -51,7 +51,8 @@ def write_items(
 ) -> None:
     """Write each row of ``items`` as one JSON item keyed by ``key``.
 
-    Rows are spread over ``writers`` tasks by a hash of the key. With
+    Rows are spread over ``writers`` tasks by a hash of the key. Keys must be stored, not drawn
+    while writing, so that a repeated task sends the same ones. With
     ``capacity_per_second`` set, each writer sends at most
     ``capacity_per_second * write_share / writers`` items per second.
     """
@@ -77,7 +78,9 @@ def write_items(
         if batch:
             store.put(writer, n, batch)
 
-    docs.repartition(writers, "_k").foreachPartition(run)
+    # In key order, every attempt of a task cuts its items into the same batches. So attempts that
+    # overlap replace each other's segments with equal ones and lose nothing.
+    docs.repartition(writers, "_k").sortWithinPartitions("_k").foreachPartition(run)
 
 
 def read_items(spark, root: str, schema: str, key: str) -> DataFrame:

@@ -66,3 +66,25 @@ def test_rewriting_a_key_replaces_the_item(spark):
     store.put(1, 0, [("k1", '{"trade_id":"k1","n":9}')])
     got = sorted(tuple(r) for r in read_items(spark, root, "trade_id string, n int", "trade_id").collect())
     assert got == [("k1", 9), ("k2", 2)]
+
+
+def test_overlapping_attempts_lose_nothing(spark):
+    from ledgerflow.sinks.kv import write_items
+    root = run_folder(spark, "kv_attempts_test")
+
+    class Store(FolderItemStore):
+        """Sends every other batch only, as an attempt that was overtaken by a second one."""
+
+        def __init__(self, odd):
+            super().__init__(root)
+            self.odd = odd
+
+        def put(self, writer, batch, items):
+            if batch % 2 == self.odd:
+                super().put(writer, batch, items)
+
+    items = spark.range(500).selectExpr("concat('k', id) AS trade_id", "id")
+    # The same items arrive in another order the second time.
+    write_items(items, "trade_id", lambda: Store(0), writers=3, batch_size=20)
+    write_items(items.orderBy("id", ascending=False), "trade_id", lambda: Store(1), writers=3, batch_size=20)
+    assert sorted(r.id for r in spark.read.json(root).collect()) == list(range(500))
