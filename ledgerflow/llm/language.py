@@ -15,7 +15,7 @@ texts is scored by one product of its presence matrix with a (sequences x langua
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +28,13 @@ from ledgerflow.session import read_table
 
 BITS = 14
 WINDOW = 2000
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def presence(window: str) -> np.ndarray:
     """Which hashed sequences of 1 to 3 characters the lower-cased window contains, as 0 and 1.
 
@@ -75,24 +78,33 @@ class LanguageModel:
 
 
 def fit(rows: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 0.1) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regression on presence vectors."""
+    """Fit one-versus-rest kernel ridge regression on presence vectors, given as packed bits.
+
+    Some vectors at a time are unpacked, so a language takes about 3 MB, not 100.
+    """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0, np.float32))
-    unit = normalised(rows)
-    chosen = np.random.default_rng(0).permutation(len(unit))[:landmarks]
-    spots = unit[chosen]
+    chosen = np.random.default_rng(0).permutation(len(rows))[:landmarks]
+    spots = normalised(np.unpackbits(rows[chosen], axis=1))
     values, vectors = np.linalg.eigh((spots @ spots.T).astype(np.float64))
     solid = values > 1e-6 * values[-1]
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    mapped = (unit @ spots.T) @ whiten
-    wanted = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
     # Languages count alike, however many samples each has.
-    share = 1 / np.array([labels.count(label) for label in labels])[:, None]
-    share = share / share.sum()
-    centre, bias = (mapped * share).sum(axis=0), (wanted * share).sum(axis=0)
-    moved = mapped - centre
-    solved = np.linalg.solve(moved.T @ (moved * share) + ridge / len(unit) * np.eye(moved.shape[1]), moved.T @ ((wanted - bias) * share))
+    sizes = Counter(labels)
+    centre, bias = np.zeros(whiten.shape[1]), np.zeros(len(languages))
+    inner, outer = np.zeros((len(centre), len(centre))), np.zeros((len(centre), len(bias)))
+    for start in range(0, len(rows), 512):
+        names = labels[start : start + 512]
+        mapped = (normalised(np.unpackbits(rows[start : start + 512], axis=1)) @ spots.T) @ whiten
+        wanted = np.where(np.array(names)[:, None] == np.array(languages), 1.0, -1.0)
+        share = np.array([1 / (sizes[name] * len(languages)) for name in names])[:, None]
+        centre += (mapped * share).sum(axis=0)
+        bias += (wanted * share).sum(axis=0)
+        inner += mapped.T @ (mapped * share)
+        outer += mapped.T @ (wanted * share)
+    inner += ridge / len(rows) * np.eye(len(centre)) - np.outer(centre, centre)
+    solved = np.linalg.solve(inner, outer - np.outer(centre, bias))
     return LanguageModel(languages, (spots.T @ (whiten @ solved)).astype(np.float32), (bias - centre @ solved).astype(np.float32))
 
 
@@ -106,19 +118,19 @@ def train(docs: DataFrame, usable: Column, per_language: int = 400) -> LanguageM
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        return fit(np.zeros((0, 1 << BITS), np.uint8), [])
+        return fit(np.zeros((0, (1 << BITS) // 8), np.uint8), [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = labelled.where(draw < F.element_at(share, F.col("lang"))).select("lang", "text")
 
     def vectors(columns):
         parts = [(lang, windows(text)) for lang, text in zip(columns["lang"], columns["text"]) if text]
-        rows = [(lang, presence(w)) for lang, all_of in parts for w in all_of[:: -(-len(all_of) // 4)] if LETTER.search(w)]
+        rows = [(lang, presence(w)) for lang, all_of in parts for w in all_of[:: -(-len(all_of) // 4)] if has_letter(w)]
         return {"lang": [lang for lang, _ in rows], "bits": [np.packbits(row).tobytes() for _, row in rows]}
 
     rows = map_batches(sample, vectors, "lang string, bits binary").orderBy("lang", "bits").collect()
     packed = np.frombuffer(b"".join(bytes(r["bits"]) for r in rows), np.uint8).reshape(len(rows), -1)
-    return fit(np.unpackbits(packed, axis=1), [r["lang"] for r in rows])
+    return fit(packed, [r["lang"] for r in rows])
 
 
 def language_of(model: LanguageModel):
@@ -141,7 +153,7 @@ def language_of(model: LanguageModel):
 
 def predictions(model: LanguageModel, texts: list[str | None]):
     """Position, language and score of each text that has one."""
-    parts = [(i, w) for i, t in enumerate(texts) if t and model.languages for w in windows(t) if LETTER.search(w)]
+    parts = [(i, w) for i, t in enumerate(texts) if t and model.languages for w in windows(t) if has_letter(w)]
     totals, sizes = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     for start in range(0, len(parts), 256):
         owners = np.array([i for i, _ in parts[start : start + 256]])

@@ -6,17 +6,28 @@ import html
 import re
 from dataclasses import dataclass, field
 
+# A quote only has a meaning where a value begins; elsewhere it is a character like any other.
+VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|=?[^\s/>=]++(?:{VALUE})?+|=)*+)>", re.DOTALL
 )
 HINT = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 LABEL = re.compile(r"\bdata-content=\"([01])\"")
 WORD = re.compile(r"[a-z]+")
 # Their text is never shown as such.
-HIDDEN = {"script", "style", "template", "title", "noscript", "svg", "iframe", "textarea", "select", "object", "math"}
+HIDDEN = {
+    "script", "style", "template", "title", "noscript", "svg", "iframe", "textarea", "select", "annotation", "annotation-xml",
+}
+# HTML elements that cannot stand in a drawing: one of them ends it, with or without its end tag.
+ENDS_DRAWING = (
+    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|"
+    "small|span|strike|strong|sub|sup|table|tt|u|ul|var"
+)
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mi", "mn", "mo", "ms", "mtext", "mrow", "mfrac", "msqrt", "mroot", "msub", "msup", "msubsup", "munder", "mover",
+    "munderover", "mtable", "mtr", "mtd", "mspace", "mstyle", "mpadded", "mphantom", "merror", "semantics", "object",
     "br", "img", "input", "meta", "link", "source", "track", "embed", "area", "base", "param", "picture", "ruby", "rt", "rp",
 }
 # A new element of the first kind ends open ones of the others.
@@ -75,7 +86,8 @@ def parse(page: str) -> PageTree:
             continue
         if name in HIDDEN:
             if not m[1] and not m[3].endswith("/"):
-                end = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(page, at)
+                begins = rf"|(?=<(?:{ENDS_DRAWING})[\s/>])" if name == "svg" else ""
+                end = re.compile(rf"</{name}\s*>{begins}", re.IGNORECASE).search(page, at)
                 at = end.end() if end else size
         elif name in INLINE:
             if name == "a":

@@ -32,13 +32,20 @@ IBAN_LENGTHS = {
 }
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
-# Words near a span that make the kind likely or unlikely.
-FOR = {
-    "email": ("mail", "contact", "write to"), "ip": ("ip", "address", "host", "server"),
-    "card": ("card", "visa", "credit", "payment"), "phone": ("phone", "call", "tel", "mobile", "fax"),
-    "iban": ("iban", "account", "bank", "transfer"), "card_like": ("card", "visa", "credit", "payment"),
-}
-AGAINST = ("version", "isbn", "order", "example", "serial", "release")
+
+
+def whole_words(words: str) -> re.Pattern:
+    """Any of the words by itself, also in the plural."""
+    return re.compile(rf"\b(?:{words.replace(' ', '|').replace('_', ' ')})(?:s|es)?\b", re.IGNORECASE)
+
+
+# Words near a span that make the kind likely or unlikely; _ stands for a space.
+FOR = {kind: whole_words(words) for kind, words in {
+    "email": "mail email contact write_to", "ip": "ip address host server", "card": "card visa mastercard credit payment",
+    "phone": "phone telephone call tel mobile fax", "iban": "iban account bank transfer",
+    "card_like": "card visa mastercard credit payment",
+}.items()}
+AGAINST = whole_words("version isbn order example serial release")
 PRIOR = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "card_like": 0.2}
 
 
@@ -122,10 +129,15 @@ def spans(text: str) -> list[tuple[int, int, str, float]]:
     return sorted(kept, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def near(text: str, start: int, end: int, words: re.Pattern) -> bool:
+    """Whether one of ``words`` stands within 40 characters of a span."""
+    after = words.search(text, end, end + 60)  # the last word may reach further
+    return bool(words.search(text, max(0, start - 40), start) or (after and after.start() < end + 40))
+
+
 def score(text: str, start: int, end: int, kind: str) -> float:
     """Confidence from 0 to 1: the kind's own, moved by words within 40 characters."""
-    near = f"{text[max(0, start - 40):start]} {text[end:end + 40]}".lower()
-    moved = 0.4 * any(word in near for word in FOR[kind]) - 0.3 * any(word in near for word in AGAINST)
+    moved = 0.4 * near(text, start, end, FOR[kind]) - 0.3 * near(text, start, end, AGAINST)
     return round(min(1.0, max(0.0, PRIOR[kind] + moved)), 3)
 
 

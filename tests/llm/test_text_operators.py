@@ -1,6 +1,8 @@
 """Operators that read each text by itself, against plain versions of the same search."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
@@ -32,7 +34,9 @@ def test_language_of_odd_rows(spark):
     got = documents(spark, odd_rows()).select("text", find("text").alias("found")).collect()
     assert len(got) == len(odd_rows())
     for r in got:
-        assert (r.found.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or ""))
+        assert (r.found.lang_pred == "und") == (not any(c.isalpha() for c in r.text or ""))
+    for text, letters in (("½ ² 12 _", False), ("½ x", True), ("日", True)):
+        assert (documents(spark, [(1, text, "a")]).select(find("text").lang_pred).first()[0] != "und") == letters
     nothing = language.language_of(language.train(documents(spark, []), F.lit(True)))
     assert documents(spark, [(1, "text", "a")]).select(nothing("text").lang_pred).first()[0] == "und"
 
@@ -71,6 +75,13 @@ def test_checksums_and_context():
     assert "card_like" in kinds("my credit card 4111 1111 1111 1112") and "card_like" not in kinds("number 4111 1111 1111 1112")
 
 
+def test_context_words_stand_alone():
+    # Made-up numbers that fail their checksum.
+    kinds = lambda text: [kind for _, _, kind, _ in personal_data.spans(text)]
+    assert kinds("We discard lot 4111 1111 1111 1112") == [] == kinds("4111 1111 1111 1112 cardinals")
+    assert kinds("Cards: 4111 1111 1111 1112") == ["card_like"] == kinds("4111 1111 1111 1112 (CARD)")
+
+
 def test_account_numbers_end_where_their_country_says():
     # Published example account numbers, in made-up bank details.
     def found(text):
@@ -200,6 +211,42 @@ def test_pages_without_html_and_body_tags():
     assert model.text(menu) == ""
 
 
+def test_marginals_equal_a_sum_over_all_states():
+    model = page_text.train(page_text.labelled_pages())
+    for page in ("<p>a<p>b", '<nav><a href="/">x</a></nav><article><h1>A</h1><p>Some text here.</article>', "<div><ul><li>a<li>b</ul></div>"):
+        tree = page_text.parse(page)
+        n, total, content = len(tree.tag), 0.0, [0.0] * len(tree.tag)
+        for states in itertools.product((0, 1), repeat=n - 1):
+            states = (0, *states)
+            chance = 1.0
+            for i, (tag, row) in enumerate(zip(tree.tag, page_text.seen(tree))):
+                odds = (1.0 if tag in page_text.SECTIONS else page_text.WITNESS) * sum(model.odds.get(f, 0.0) for f in row)
+                chance *= 1 / (1 + math.exp(-odds if states[i] else odds))
+                if i:
+                    chance *= (model.section if tag in page_text.SECTIONS else model.other)[states[tree.parent[i]]][states[i]]
+            total += chance
+            content = [c + chance * s for c, s in zip(content, states)]
+        assert model.marginals(tree) == pytest.approx([c / total for c in content], abs=1e-9)
+
+
+def test_wrong_and_rare_tags_keep_the_article():
+    model = page_text.train(page_text.labelled_pages())
+    menu = '<nav><a href="/">Home</a></nav>'
+    for inner, text in (
+        ('<p class="a"">One.<p title=it\'s>Two.', "One.\nTwo."), ("<p a = 'x>y' b>One.<p =c>Two.", "One.\nTwo."),
+        ("<p>Area is <math><mi>r</mi><mo>*</mo><mi>r</mi></math> metres.", "Area is r*r metres."),
+        ("<p>One.<object data=x>No film.<p>Two.", "One.No film.\nTwo."), ("<p>One.<svg><text>label</text><p>Two.", "One.\nTwo."),
+        ("<p>One.<svg><title>t</title></svg> More.<p>Two.", "One. More.\nTwo."), ('<p>One <a href=x/y/>link</a>.<p>Two.', "One link.\nTwo."),
+    ):
+        assert model.text(f"<html><body>{menu}<article><h1>Fish</h1>{inner}</article></body></html>") == f"Fish\n{text}"
+
+
+def test_no_rows(spark):
+    none = documents(spark, [])
+    assert personal_data.find_personal_data(none).collect() == licenses.scan_licenses(none).collect() == []
+    assert page_text.extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
 def test_supplied_pages(spark, sf001):
     for r in page_text.page_texts(spark, sf001).join(spark.read.parquet(f"{sf001}/pages.parquet"), "page_id").collect():
         article = r.html[r.html.index("<article>") : r.html.index("</article>")]
