@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.near_copies import near_copies, sketch
+from ledgerflow.llm.near_copies import line_words, near_copies, sketch
 from ledgerflow.llm.tables import WHITE, stored, window_hashes, words_of
 from ledgerflow.session import read_table
 
@@ -29,14 +29,15 @@ def common_lines(docs: DataFrame, share: float, min_texts: int) -> DataFrame:
     """One row per site with any common line: ``site`` and the hashes ``common``.
 
     A line is common when at least ``share`` of the site's distinct texts and at least
-    ``min_texts`` of them contain it. Near copies count as one text, with the lines of them all;
-    so do pages with hardly a word besides their template. ``docs`` needs ``source`` (the site; NULL is a site of
+    ``min_texts`` of them contain it. Near copies count as one text, with the lines of them all.
+    ``docs`` needs ``source`` (the site; NULL is a site of
     its own) and ``text``. Blank lines are never common.
     """
     keys = F.array_distinct(F.transform(lines_of(F.col("text")), line_key))
     hashed = docs.where(F.col("text").isNotNull()).select(
         F.col("source").alias("site"), F.xxhash64("source", "text", F.char_length("text")).alias("id"), keys.alias("keys"),
         F.transform(words_of(F.lower("text")), lambda word: F.xxhash64(word)).alias("hashes"),
+        line_words(lines_of(F.lower("text"))).alias("line_words"),
     )
     texts = hashed.withColumn("sketch", sketch(window_hashes(F.col("hashes")))).drop("hashes").dropDuplicates(["site", "id"])
     texts = stored(texts, "line-keys")

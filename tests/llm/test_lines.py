@@ -55,6 +55,20 @@ def test_near_copies_count_as_one_text(spark):
     assert got == {i: text.split("\n", 1)[1] for i, text, _ in rows}
 
 
+def short_pages(first_id, n=200):
+    """Pages with a 60-word menu and eight words of their own."""
+    menu = " ".join(f"menu{k}" for k in range(60))
+    return [(first_id + i, menu + "\n" + " ".join(f"p{i}x{k}" for k in range(8)), "x") for i in range(n)]
+
+
+def test_pages_of_little_but_template_lose_it(spark):
+    alone = dict(result(documents(spark, short_pages(1000))))
+    beside = dict(result(documents(spark, short_pages(1000) + near_copies_among_pages())))
+    for got in (alone, beside):
+        assert all(got[i] == text.split("\n")[1] for i, text, _ in short_pages(1000))
+    assert all(beside[i].count("\n") == 7 for i in range(50))
+
+
 def test_text_of_common_lines_only_becomes_empty(spark):
     rows = [(0, "menu", "x")] + [(i, f"menu\nown {i}", "x") for i in range(1, 9)]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in drop_site_lines(documents(spark, rows)).collect()}

@@ -3,7 +3,7 @@ from collections import Counter
 
 from ledgerflow.llm.quality import quality_rules
 from tests.llm.rows import documents, odd_rows, with_clashes
-from tests.llm.test_lines import near_copies_among_pages
+from tests.llm.test_lines import near_copies_among_pages, short_pages
 
 
 def rules_by_hand(text):
@@ -38,6 +38,12 @@ def test_depleted_documents_go(spark):
     assert got[0].n_left == 3 and got[100].n_left == 80
 
 
+def test_sites_of_little_but_template_go(spark):
+    rows = short_pages(1000)
+    got = check(documents(spark, rows), rows)
+    assert not any(r.kept for r in got.values()) and {r.n_left for r in got.values()} == {8}
+
+
 def test_near_copies_are_not_depleted(spark):
     rows = near_copies_among_pages()
     assert all(r.kept for r in check(documents(spark, rows), rows).values())
