@@ -25,6 +25,13 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def frequent_digests(digests: DataFrame, support: float) -> DataFrame:
+    """At most ``1 / support`` values of ``digest``, with all that more than this share of the rows have."""
+    # As text: the sketch tells binary values apart even where they are equal.
+    names = digests.select(F.hex("digest").alias("name")).stat.freqItems(["name"], support)
+    return names.select(F.explode("name_freqItems").alias("name")).select(F.unhex("name").alias("digest"))
+
+
 def exact_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
     """For every row: which document of its group of equal texts stays.
 
@@ -36,7 +43,7 @@ def exact_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     digests = stored(docs.select("doc_id", F.unhex(F.sha2(lower_ascii(text), 256)).alias("digest")), "digests")
-    suspects = digests.stat.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
+    suspects = frequent_digests(digests, support)
     # At most 1 / support rows by construction of the sketch.
     counted = digests.join(F.broadcast(suspects), "digest", "left_semi")
     winners = stored(

@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from ledgerflow.llm.exact_dedup import exact_duplicates
+from ledgerflow.llm.exact_dedup import exact_duplicates, frequent_digests
 from tests.llm.rows import documents, odd_rows, with_clashes
 
 
@@ -30,6 +30,14 @@ def test_frequent_and_rare_texts_agree(spark):
     assert sorted(map(tuple, got), key=str) == by_hand([(r[0], r[1]) for r in rows])
 
 
+def test_frequent_digests_are_found_by_value(spark):
+    # Twice as frequent as asked for, among texts that occur once.
+    digests = spark.range(50_000).selectExpr("unhex(sha2(string(if(id % 500 = 0, -1, id)), 256)) AS digest").repartition(7)
+    found = frequent_digests(digests, 0.001).collect()
+    assert spark.sql("SELECT unhex(sha2('-1', 256))").first()[0] in [r.digest for r in found] and len(found) <= 1000
+    assert len({bytes(r.digest) for r in found}) == len(found)
+
+
 def test_supplied_documents(spark, sf01):
     df = spark.read.parquet(f"{sf01}/documents.parquet")
     want = by_hand([tuple(r) for r in df.select("doc_id", "text").collect()])
