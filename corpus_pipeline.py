@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import language, lines, mixing, near_dedup, pieces
-from ledgerflow.llm.tables import stored
+from ledgerflow.llm.tables import WHITE, stored
 from ledgerflow.session import read_table
 
-# Below this, a text resembles none of the languages learned.
-LEAST_LANGUAGE_SCORE = 0.3
+# Below this, a text resembles none of the languages learned. Of texts in a language left out of
+# training 95 % score less, and of those in a known language fewer than 1 in 1000.
+LEAST_LANGUAGE_SCORE = 0.45
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats across its documents."""
-    cleaned = lines.drop_site_lines(docs).drop("lines_dropped")
+    """Take out the lines that a source repeats across its documents; texts left without a word go."""
+    cleaned = lines.drop_site_lines(docs).drop("lines_dropped").where(F.col("text").rlike(f"[^{WHITE}]"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
