@@ -36,10 +36,10 @@ def common_lines(docs: DataFrame, share: float, min_texts: int) -> DataFrame:
     keys = F.array_distinct(F.transform(lines_of(F.col("text")), line_key))
     hashed = docs.where(F.col("text").isNotNull()).select(
         F.col("source").alias("site"), F.xxhash64("source", "text", F.char_length("text")).alias("id"), keys.alias("keys"),
-        F.transform(words_of(F.lower("text")), lambda word: F.xxhash64(word)).alias("hashes"),
-        line_words(lines_of(F.lower("text"))).alias("line_words"),
+        F.transform(lines_of(F.lower("text")), lambda line: F.transform(words_of(line), lambda word: F.xxhash64(word))).alias("lines"),
     )
-    texts = hashed.withColumn("sketch", sketch(window_hashes(F.col("hashes")))).drop("hashes").dropDuplicates(["site", "id"])
+    words = hashed.withColumns({"hashes": F.flatten("lines"), "line_words": line_words(F.col("lines"))}).drop("lines")
+    texts = words.withColumn("sketch", sketch(window_hashes(F.col("hashes")))).drop("hashes").dropDuplicates(["site", "id"])
     texts = stored(texts, "line-keys")
     groups = texts.join(near_copies(texts), F.col("id") == F.col("node"), "left")
     alone, grouped = groups.where(F.col("label").isNull()), groups.where(F.col("label").isNotNull())

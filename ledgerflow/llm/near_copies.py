@@ -6,7 +6,7 @@ sketch are compared with the first of them, never all with all, and links are fo
 
 Pages with little text below one template also have most windows in common. What tells them
 from edits of one article are the lines that only one of the two texts has: edited lines still
-resemble each other, unrelated ones do not. So each line leaves its least word hashes, too.
+resemble each other, unrelated ones do not. So each line leaves a sample of its word hashes, too.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import stored, words_of
+from ledgerflow.llm.tables import stored
 from ledgerflow.operators.graph import connected_components
 
 KEPT_HASHES = 64
 PARTS, HASHES_PER_PART = 8, 3
 LEAST_SHARED = 0.7  # about one word changed in 20
-WORDS_PER_LINE = 4
 KEPT_WORDS = 1024  # numbers kept for a text, those of the lines with the least hashes
 LEAST_ALIKE = 0.35  # of the words in lines that only one text has
 FEW_LINES = 0.05  # so few lines may differ in any way, a date or a counter for instance
@@ -40,14 +39,14 @@ def shared_windows(a: Column, b: Column) -> Column:
 
 
 def line_words(lines: Column) -> Column:
-    """The least word hashes of every line, each below the hash of its line in one number.
+    """Half of the word hashes of every line, each below the hash of its line in one number.
 
-    So a line that two texts share gives the same numbers in both. They are sorted, and long texts
-    keep the least ones.
+    ``lines`` holds an array of word hashes for each line. A line that two texts share gives the
+    same numbers in both. They are sorted, and long texts keep the least ones.
     """
-    words = lambda line: F.slice(F.sort_array(F.array_distinct(F.transform(words_of(line), lambda w: F.pmod(F.hash(w), F.lit(LOW))))), 1, WORDS_PER_LINE)
-    whole = lambda line: F.hash(line).cast("bigint") * F.lit(LOW)
-    numbers = F.flatten(F.transform(lines, lambda line: F.transform(words(line), lambda w: whole(line) + w)))
+    sample = F.transform(lines, lambda words: F.struct(
+        (F.hash(words).cast("bigint") * F.lit(LOW)).alias("line"), F.filter(words, lambda w: w.bitwiseAND(F.lit(1)) == 0).alias("words")))
+    numbers = F.flatten(F.transform(sample, lambda s: F.transform(s["words"], lambda w: s["line"] + w.bitwiseAND(F.lit(LOW - 1)))))
     return F.slice(F.sort_array(F.array_distinct(numbers)), 1, KEPT_WORDS)
 
 
@@ -57,7 +56,7 @@ def edited(a: Column, b: Column) -> Column:
     end = lambda x: F.when(F.size(x) == KEPT_WORDS, F.element_at(x, -1)).otherwise(F.lit((1 << 63) - 1))
     a, b = F.filter(a, lambda n: n <= F.least(end(a), end(b))), F.filter(b, lambda n: n <= F.least(end(a), end(b)))
     only = F.array_union(F.array_except(a, b), F.array_except(b, a))
-    words = lambda one, other: F.array_distinct(F.transform(F.array_except(one, other), lambda x: F.pmod(x, F.lit(LOW))))
+    words = lambda one, other: F.array_distinct(F.transform(F.array_except(one, other), lambda x: x.bitwiseAND(F.lit(LOW - 1))))
     both, any_of = F.array_intersect(words(a, b), words(b, a)), F.array_union(words(a, b), words(b, a))
     return (F.size(only) <= FEW_LINES * F.size(F.array_union(a, b))) | (F.size(both) >= LEAST_ALIKE * F.size(any_of))
 
