@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,16 +15,30 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 8 MB at a time, unless the session has a setting of its own.
+    """Send texts to Python 4 MB at a time, unless the session has a setting of its own.
 
     Both sides of the transfer hold a batch in memory outside the JVM heap, for every core.
     """
     if BATCH_BYTES not in spark.conf.getAll:
-        spark.conf.set(BATCH_BYTES, "8m")
+        spark.conf.set(BATCH_BYTES, "4m")
 
 
-def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, Iterable]], schema: str) -> DataFrame:
-    """``function`` gets the columns of some rows as lists and returns columns named in ``schema``.
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark uses a Python worker for many tasks, also of other stages, and allocators keep what
+    one task needed at its peak.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[dict[str, list]], dict[str, Iterable]], schema: str, rows: int = ROWS
+) -> DataFrame:
+    """``function`` gets the columns of up to ``rows`` rows as lists and returns columns named in ``schema``.
 
     The rows stay in the partitions they are in, and a lost task is simply run again.
     """
@@ -32,10 +47,11 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, I
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 out = function({name: part.column(i).to_pylist() for i, name in enumerate(part.schema.names)})
                 yield pa.RecordBatch.from_arrays([_array(out[n], types[n]) for n in names], names=names)
+        release_memory()
 
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType

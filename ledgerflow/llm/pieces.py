@@ -29,6 +29,7 @@ SEEN_SHIFT = np.uint64(44)
 CHARACTER = -1  # merge rank of what is never merged from parts
 NEVER = np.int64(1 << 40)
 CACHED_WORDS = 1 << 17
+CELLS = 1 << 17  # characters of all words that advance together; bounds the arrays of one step
 CUT = "\ud800"  # a lone surrogate, which no text holds
 MISSING = np.iinfo(np.int64).min
 
@@ -187,7 +188,7 @@ class PieceCodec:
                 size = len(unit) if len(unit) <= 32 else 1 << (len(unit) - 1).bit_length()
                 groups.setdefault(size, []).append(unit)
         for size, words in groups.items():
-            step = max(1, (1 << 20) // size)
+            step = max(1, CELLS // size)
             for i in range(0, len(words), step):
                 self._add(words[i : i + step], *self._viterbi(words[i : i + step], size))
         for unit in spaced:
@@ -277,7 +278,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     ``model_file`` is read where the session runs; tasks get its table.
     """
     table = PieceTable(model_file)
-    codecs = []  # one for each Python worker, so that its words stay known
+    codecs = []  # one for each task, so that its words stay known
 
     def encode(columns):
         if not codecs:
@@ -289,7 +290,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         }
 
     schema = "doc_id bigint, n_pieces bigint, piece_ids array<int>, decoded string"
-    return map_batches(docs.select("doc_id", "text"), encode, schema)
+    return map_batches(docs.select("doc_id", "text"), encode, schema, rows=200)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
