@@ -37,13 +37,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates stays."""
     kept = stored(near_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id")), "kept-documents")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    # The list of ids grows with the documents, so the join is a shuffle at every size.
+    return docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its share of the words."""
     taken = mixing.mix_sources(docs).where("epochs > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("epochs").alias("epochs"))
-    mixed = docs.join(stored(taken, "mixed-documents"), F.col("doc_id").eqNullSafe(F.col("id")))
+    mixed = docs.join(stored(taken, "mixed-documents").hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")))
     return mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select(docs.columns)
 
 
