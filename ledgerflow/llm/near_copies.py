@@ -20,7 +20,7 @@ from ledgerflow.operators.graph import connected_components
 KEPT_HASHES = 64
 PARTS, HASHES_PER_PART = 8, 3
 LEAST_SHARED = 0.7  # about one word changed in 20
-KEPT_WORDS = 1024  # numbers kept for a text, those of the lines with the least hashes
+KEPT_WORDS = 64  # numbers kept for a text
 LEAST_ALIKE = 0.35  # of the words in lines that only one text has
 FEW_LINES = 0.05  # so few lines may differ in any way, a date or a counter for instance
 HOT_SHARE = 0.001
@@ -39,24 +39,24 @@ def shared_windows(a: Column, b: Column) -> Column:
 
 
 def line_words(lines: Column) -> Column:
-    """Half of the word hashes of every line, each below the hash of its line in one number.
+    """Half of the word hashes of every line, each above the hash of its line in one number.
 
     ``lines`` holds an array of word hashes for each line. A line that two texts share gives the
-    same numbers in both. They are sorted, and long texts keep the least ones.
+    same numbers in both. They are sorted, and long texts keep the least ones, which come from all lines.
     """
     sample = F.transform(lines, lambda words: F.struct(
-        (F.hash(words).cast("bigint") * F.lit(LOW)).alias("line"), F.filter(words, lambda w: w.bitwiseAND(F.lit(1)) == 0).alias("words")))
-    numbers = F.flatten(F.transform(sample, lambda s: F.transform(s["words"], lambda w: s["line"] + w.bitwiseAND(F.lit(LOW - 1)))))
+        F.hash(words).cast("bigint").bitwiseAND(F.lit(LOW - 1)).alias("line"), F.filter(words, lambda w: w.bitwiseAND(F.lit(1)) == 0).alias("words")))
+    numbers = F.flatten(F.transform(sample, lambda s: F.transform(s["words"], lambda w: s["line"] + w.bitwiseAND(F.lit(LOW // 2 - 1)) * F.lit(LOW))))
     return F.slice(F.sort_array(F.array_distinct(numbers)), 1, KEPT_WORDS)
 
 
 def edited(a: Column, b: Column) -> Column:
     """Whether the lines that only one of two texts has are few, or resemble those of the other text."""
-    # Of long texts, only the range of lines that both have kept can be compared.
+    # Of long texts, only the range of words that both have kept can be compared.
     end = lambda x: F.when(F.size(x) == KEPT_WORDS, F.element_at(x, -1)).otherwise(F.lit((1 << 63) - 1))
     a, b = F.filter(a, lambda n: n <= F.least(end(a), end(b))), F.filter(b, lambda n: n <= F.least(end(a), end(b)))
     only = F.array_union(F.array_except(a, b), F.array_except(b, a))
-    words = lambda one, other: F.array_distinct(F.transform(F.array_except(one, other), lambda x: x.bitwiseAND(F.lit(LOW - 1))))
+    words = lambda one, other: F.array_distinct(F.transform(F.array_except(one, other), lambda x: F.shiftright(x, 32)))
     both, any_of = F.array_intersect(words(a, b), words(b, a)), F.array_union(words(a, b), words(b, a))
     return (F.size(only) <= FEW_LINES * F.size(F.array_union(a, b))) | (F.size(both) >= LEAST_ALIKE * F.size(any_of))
 
