@@ -1,40 +1,27 @@
-"""Find licence notices in texts by the rarest of their words that each text holds.
+"""Find licence texts by a positional index of their words.
 
-A notice can stand only in a text that holds every word of its mandatory phrases. The one of
-them that is rarest in that text says where the notice could begin, and it counts only if the
-mandatory phrases stand at their places, word for word. What is found in a text thus depends
-on that text alone.
+The index lists, for every word of the mandatory phrases of a licence passage, the places where
+it stands, and how rare the word is among the passages. A text is looked up by the words
+of the index that it holds, rarest first: where two of them stand as far apart as in a passage,
+that passage could begin. It counts if all of its mandatory phrases stand at their places, word
+for word. No true place is lost on the way, and what is found in a text depends on that text alone.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import map_batches
+from ledgerflow.llm.license_texts import PASSAGES, PHRASES
 from ledgerflow.session import read_table
 
-# Short phrases that name a licence.
-PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-
-# Opening words of the usual notices: label, notice, the phrases that it must hold.
-NOTICES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-     "documentation files", ("permission is hereby granted free of charge",)),
-    ("apache-2.0", "licensed under the apache license version 2 0", ("apache license version 2 0",)),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-     "license", ("free software", "gnu general public license")),
-    ("lgpl", "under the terms of the gnu lesser general public license", ("gnu lesser general public license",)),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-     ("redistribution and use in source and binary forms",)),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
-    ("cc-by", "licensed under a creative commons attribution", ("creative commons attribution",)),
-    ("cc-by-nc", "licensed under cc by nc", ("cc by nc",)),
-    ("cc-by-sa", "licensed under cc by sa", ("cc by sa",)),
-    ("reserved", "all rights reserved", ("all rights reserved",)),
-]
+# Words of a passage looked up before its phrases are compared.
+LOOKED_UP = 2
 
 KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz"
 TABLE = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).lower().encode() in {bytes([k]) for k in KEPT} else 32 for c in range(256))
@@ -47,54 +34,97 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class Notice:
+    """A passage of a licence; ``phrases`` are those it must hold, with their places in ``words``."""
+
     label: str
     words: list[bytes]
     phrases: list[tuple[int, list[bytes]]]
     named: bool = False
 
-    def __post_init__(self):
-        #: Every word of the mandatory phrases, with one of its positions in the notice.
-        self.places = {word: i + k for i, phrase in self.phrases for k, word in enumerate(phrase)}
-
 
 def notices() -> list[Notice]:
-    """All notices; each licence name is a notice of its own that must stand in full."""
+    """All passages; each licence name is one of its own that must stand in full."""
     out = [Notice(label, words_of(name), [(0, words_of(name))], named=True) for name, label in PHRASES.items()]
-    for label, text, phrases in NOTICES:
-        places = [(len(words_of(text[: text.index(phrase)])), words_of(phrase)) for phrase in phrases]
-        out.append(Notice(label, words_of(text), places))
+    for label, passages in PASSAGES.items():
+        for passage in passages:
+            words, phrases = [], []
+            for k, part in enumerate(passage.replace("]", "[").split("[")):
+                if k % 2:
+                    phrases.append((len(words), words_of(part)))
+                words += words_of(part)
+            out.append(Notice(label, words, phrases))
+    return out
+
+
+class Index:
+    """Places of mandatory words in licence passages, and the rarity of each word among them."""
+
+    def __init__(self, known: list[Notice]):
+        self.known = known
+        #: word -> passage -> places of the word in the mandatory phrases of that passage
+        self.postings: dict[bytes, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
+        for n, notice in enumerate(known):
+            for i, phrase in notice.phrases:
+                for k, word in enumerate(phrase):
+                    self.postings[word][n].add(i + k)
+        self.needed = Counter(n for places in self.postings.values() for n in places)
+        holding = Counter(word for notice in known for word in set(notice.words))
+        self.idf = {word: math.log(len(known) / holding[word]) for word in self.postings}
+
+    def candidates(self, words: list[bytes]) -> dict[int, set[int]]:
+        """Where each passage could begin, by the rarest of its words that the text holds."""
+        held = sorted(self.postings.keys() & set(words), key=lambda word: (-self.idf[word], word))
+        complete = Counter(n for word in held for n in self.postings[word])
+        left = {n: LOOKED_UP for n, count in complete.items() if count == self.needed[n]}
+        starts: dict[int, set[int]] = {}
+        for word in held:
+            asked = [n for n in self.postings[word] if left.get(n)]
+            at = places(words, word) if asked else []
+            for n in asked:
+                found = {i - k for i in at for k in self.postings[word][n]}
+                starts[n] = starts[n] & found if n in starts else found
+                left[n] = left[n] - 1 if starts[n] else 0
+        return starts
+
+
+def places(words: list[bytes], word: bytes) -> list[int]:
+    out, at = [], -1
+    for _ in range(words.count(word)):
+        at = words.index(word, at + 1)
+        out.append(at)
     return out
 
 
 KNOWN = notices()
-MANDATORY = {word for notice in KNOWN for word in notice.places}
+INDEX = Index(KNOWN)
 
 
 def find_notices(words: list[bytes]) -> list[tuple[int, int, float]]:
-    """``(notice, first word, share of its words that stand in place)`` for every confirmed notice."""
-    held = MANDATORY.intersection(words)
-    out = []
-    for n, notice in enumerate(KNOWN):
-        if not notice.places.keys() <= held:
-            continue
-        rarest = min(notice.places, key=words.count)
-        at = -1
-        for _ in range(words.count(rarest)):
-            at = words.index(rarest, at + 1)
-            start = at - notice.places[rarest]
+    """``(passage, first word, share of its words that stand in place)`` for every confirmed passage.
+
+    Of several passages that begin at one word, the one that fits best stays; licence names always do.
+    """
+    out, best = [], {}
+    for n, starts in INDEX.candidates(words).items():
+        notice = KNOWN[n]
+        for start in starts:
             if all(start + i >= 0 and words[start + i : start + i + len(p)] == p for i, p in notice.phrases):
-                fit = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice.words))
-                out.append((n, start, fit / len(notice.words)))
+                fit = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice.words)) / len(notice.words)
+                if notice.named:
+                    out.append((n, start, fit))
+                else:
+                    best[start] = max(best.get(start, (0, 0)), (fit, -n))
+    out += [(-n, start, fit) for start, (fit, n) in best.items()]
     return sorted(out, key=lambda x: (x[1], x[0]))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence notices in every row of ``docs``.
+    """Licence names and passages in every row of ``docs``.
 
     Reads ``doc_id`` and ``text``, whole however long; other columns are ignored. Returns
-    ``doc_id, n_words, found``: an array of ``label``, ``start`` (in words from 0; notices cut off
+    ``doc_id, n_words, found``: an array of ``label``, ``start`` (in words from 0; passages cut off
     before their first word start below 0), ``named`` (a licence name by itself) and ``score``,
-    the share of the notice that stands in place. NULL and empty texts have no words.
+    the share of the passage that stands in place. NULL and empty texts have no words.
     """
     def scan(columns):
         split = [words_of(text) for text in columns["text"]]

@@ -166,12 +166,42 @@ def test_licence_labels_do_not_depend_on_other_texts(spark):
         assert found.pop(1) == [("mit", 0)] and not any(found.values())
 
 
+def only_phrases(notice):
+    words = [b"other"] * len(notice.words)
+    for i, phrase in notice.phrases:
+        words[i : i + len(phrase)] = phrase
+    return words
+
+
 def test_every_notice_is_found_by_its_mandatory_phrases():
     for n, notice in enumerate(licenses.KNOWN):
-        words = [b"other"] * len(notice.words)
-        for i, phrase in notice.phrases:
-            words[i : i + len(phrase)] = phrase
-        assert (n, 2) in [x[:2] for x in licenses.find_notices([b"of", b"is", *words, b"free"])]
+        found = licenses.find_notices([b"of", b"is", *only_phrases(notice), b"free"])
+        assert (notice.label, 2) in [(licenses.KNOWN[k].label, start) for k, start, _ in found], notice
+
+
+def test_index_misses_no_place_of_a_passage():
+    draw = random.Random(5)
+    common = [b"the", b"license", b"software", b"of", b"free", b"this"]
+    for _ in range(200):
+        words = []
+        for _ in range(draw.randrange(6)):
+            words += draw.choices(common, k=draw.randrange(9)) + only_phrases(draw.choice(licenses.KNOWN))[draw.randrange(2) :]
+        starts = licenses.INDEX.candidates(words)
+        for n, notice in enumerate(licenses.KNOWN):
+            for start in range(-len(notice.words), len(words)):
+                if all(start + i >= 0 and words[start + i : start + i + len(p)] == p for i, p in notice.phrases):
+                    assert start in starts[n]
+
+
+def test_body_of_a_licence_without_its_opening(spark):
+    body = (
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+        '# THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, ...'
+    )
+    boost = "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying"
+    got = licenses.scan_licenses(documents(spark, [(1, body, "a"), (2, boost, "a"), (3, "free software and a license", "a")])).collect()
+    assert {r.doc_id: {x.label for x in r.found} for r in got} == {1: {"bsd"}, 2: {"bsl-1.0"}, 3: set()}
+    assert licenses.scan_licenses(documents(spark, [])).collect() == []
 
 
 def test_page_parts_in_unseen_layouts():
