@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import (
-    accounts, counterparties, feed, files, generators, kv, ledger, quotes, trade_erasure, trade_quality, trade_reports,
-    watchlist,
+    accounts, counterparties, counterparty_records, feed, files, generators, kv, ledger, pseudonyms, quotes, trade_erasure,
+    trade_quality, trade_reports, trade_versions, watchlist,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -71,6 +71,13 @@ JOBS: dict[str, Job] = {
     "cpty_concentration_by_ccy": counterparties.cpty_concentration_by_ccy,
     "cpty_region_cleanup": counterparties.cpty_region_cleanup,
     "cpty_change_anomalies": counterparties.cpty_change_anomalies,
+    "trades_with_cpty_as_of": counterparty_records.trades_with_cpty_as_of,
+    "merge_duplicate_counterparties": counterparty_records.merge_duplicate_counterparties,
+    "screen_counterparties": counterparty_records.screen_counterparties,
+    "consolidate_trades": trade_versions.consolidate_trades,
+    "withdraw_trade_files": trade_versions.withdraw_trade_files,
+    "trade_total_versions": trade_versions.trade_total_versions,
+    "pseudonymize_accounts": pseudonyms.pseudonymize_accounts,
     "quotes_flatten": quotes.quotes_flatten,
     "quotes_daily_ohlc": quotes.quotes_daily_ohlc,
     "quote_spread_stats": quotes.quote_spread_stats,
