@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import (
-    accounts, counterparties, counterparty_records, feed, files, generators, kv, ledger, pseudonyms, quotes, trade_erasure,
-    trade_quality, trade_reports, trade_versions, watchlist,
+    accounts, counterparties, counterparty_records, daily_load, feed, files, generators, kv, ledger, pseudonyms, quotes,
+    sample_copies, trade_erasure, trade_quality, trade_reports, trade_versions, watchlist,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -78,6 +78,8 @@ JOBS: dict[str, Job] = {
     "withdraw_trade_files": trade_versions.withdraw_trade_files,
     "trade_total_versions": trade_versions.trade_total_versions,
     "pseudonymize_accounts": pseudonyms.pseudonymize_accounts,
+    "load_trade_days": daily_load.load_trade_days,
+    "extract_test_copy": sample_copies.extract_test_copy,
     "quotes_flatten": quotes.quotes_flatten,
     "quotes_daily_ohlc": quotes.quotes_daily_ohlc,
     "quote_spread_stats": quotes.quote_spread_stats,
