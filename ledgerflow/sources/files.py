@@ -36,6 +36,7 @@ def read_csv_text(
     recursive: bool = False,
     extra_schema: Sequence[T.StructField] = (),
     multi_line: bool = True,
+    check_header: bool = False,
 ) -> DataFrame:
     """Read CSV with every column as text, padding kept and empty fields NULL.
 
@@ -43,11 +44,12 @@ def read_csv_text(
     partition folders); ``extra_schema`` declares partition columns when it does.
     Quoted fields may hold line breaks, which needs each file read whole by one
     task; for large sources known to have none, ``multi_line=False`` lets Spark
-    split files across tasks.
+    split files across tasks. Columns are taken by position; with ``check_header``
+    a file whose header names others is an error.
     """
     schema = T.StructType(list(text_schema(columns).fields) + list(extra_schema))
     reader = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
-              .option("header", str(header).lower()).schema(schema))
+              .option("header", str(header).lower()).option("enforceSchema", str(not check_header).lower()).schema(schema))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
