@@ -20,9 +20,28 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def in_partitions(values: list[Row]) -> Column:
-    """Rows of these partitions; on a catalog table, only their folders are listed and read."""
-    one = lambda row: reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(v)) if v is None else F.col(c) == F.lit(v) for c, v in row.asDict().items()])
-    return reduce(Column.__or__, map(one, values), F.lit(False))
+    """Rows of these partitions; on a catalog table, only their folders are listed and read.
+
+    Values of the last key are looked up in one list, and the rest is nested as flat as it can
+    be, so thousands of partitions make no deep condition.
+    """
+    last: dict[tuple, list] = {}
+    for row in values:
+        *outer, (key, value) = row.asDict().items()
+        last.setdefault((*outer, key), []).append(value)
+    return _any([reduce(Column.__and__, [_among(k, [v]) for k, v in outer], _among(key, found)) for (*outer, key), found in last.items()])
+
+
+def _among(key: str, values: list) -> Column:
+    listed = F.col(key).isin([v for v in values if v is not None])
+    return F.col(key).isNull() | (F.col(key).isNotNull() & listed) if None in values else listed
+
+
+def _any(conditions: list[Column]) -> Column:
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:])
 
 
 def _literal(value) -> str:
