@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerflow.functions.feed import parse_message, trade_fields
+from ledgerflow.functions.feed import parse_feed
 from ledgerflow.functions.text import to_day_first_date
 from ledgerflow.plans.feed import FEED_COLUMNS, split_feed
 from ledgerflow.streaming.batches import ANY_AGE, latest_snapshot, write_batch
@@ -33,20 +33,20 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     """The feed landing folder (Parquet files of raw lines) as a stream, oldest files first.
 
     ``files_per_batch`` caps a micro-batch; without it each batch takes every
-    file that has landed.
+    file that has landed. One task may read a whole file, so its lines are dealt out
+    over all tasks before anything parses them; lines that name the same guid stay
+    together, in their order.
     """
+    guid = F.regexp_extract("line", r'"guid"\s*:\s*"([^"]+)"', 1)
     reader = spark.readStream.schema(FEED_SCHEMA).options(**ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return reader.parquet(landing).repartition(spark.sparkContext.defaultParallelism, F.coalesce(F.nullif(guid, F.lit("")), F.col("feed_id").cast("string")))
 
 
 def parsed_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed stream reduced to lines that are one JSON object, with their declared fields."""
-    v = parse_message(F.col("line"))
-    return read_feed_stream(spark, landing, files_per_batch).select("feed_id", "arrived_at", v.alias("_v")).where(
-        F.col("_v").isNotNull()
-    ).select("feed_id", "arrived_at", *trade_fields(F.col("_v")))
+    return parse_feed(read_feed_stream(spark, landing, files_per_batch))
 
 
 # --- parsed feed into a file table, with quarantine and restart ------------------------------
