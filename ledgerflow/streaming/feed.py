@@ -7,19 +7,14 @@ so it can stop and resume without losing or repeating a line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.functions.feed import parse_feed
 from ledgerflow.functions.text import to_day_first_date
 from ledgerflow.plans.feed import FEED_COLUMNS, split_feed
-from ledgerflow.streaming.batches import ANY_AGE, latest_snapshot, write_batch
+from ledgerflow.streaming.batches import ANY_AGE, latest_snapshot, read_batches, write_batch
 
 FEED_SCHEMA = "feed_id bigint, line string, channel string, arrived_at timestamp_ntz"
 PARSED_SCHEMA = (
@@ -73,57 +68,39 @@ def start_feed_sink(spark: SparkSession, landing: str, table: str, quarantine: s
 # --- running currency totals, each guid counted once --------------------------------------------
 
 TOTALS_SCHEMA = "ccy string, trades bigint, sum_trade_amount decimal(28,2)"
-_DELTA_SCHEMA = "ccy string, trades bigint, amount decimal(18,2)"
-_FIRST_SCHEMA = "feed_id long, ccy string, amount decimal(18,2)"
+FIRST_LINE = "struct<feed_id: bigint, ccy: string, amount: decimal(18,2)>"
+FIRST_LINES_SCHEMA = f"guid string, line {FIRST_LINE}, replaced {FIRST_LINE}"
 
 
-def _first_line_delta(key: tuple, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per guid: keep its smallest-feed_id line in state and emit count/amount changes per currency.
+def earlier_first_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Each guid of ``lines`` whose first line (by feed_id) is new, or comes before the one ``known``.
 
-    The guid's rows arrive in Arrow-sized chunks; only the best row so far is
-    kept, so even a guid repeated millions of times needs constant memory.
+    ``replaced`` is the line known so far, null for a new guid.
     """
-    best = None
-    for chunk in groups:
-        row = chunk.loc[chunk["feed_id"].idxmin()]
-        if best is None or row["feed_id"] < best["feed_id"]:
-            best = row
-    if best is None:
-        return
-    new = (int(best["feed_id"]), best["ccy"], best["amount"])
-    out = []
-    if state.exists:
-        old_id, old_ccy, old_amount = state.get
-        if new[0] >= old_id:
-            return
-        out.append((old_ccy, -1, None if old_amount is None else -Decimal(old_amount)))
-    state.update(new)
-    out.append((new[1], 1, new[2]))
-    yield pd.DataFrame(out, columns=["ccy", "trades", "amount"])
-
-
-def first_line_deltas(parsed: DataFrame) -> DataFrame:
-    """Stream of per-currency changes as each guid's first line (by feed_id) becomes known."""
-    keyed = parsed.where(F.col("guid").isNotNull()).select(
-        "guid", "feed_id", F.upper(F.trim(F.col("ccy"))).alias("ccy"), F.col("trade_amount").alias("amount")
-    )
-    return keyed.groupBy("guid").applyInPandasWithState(
-        _first_line_delta, _DELTA_SCHEMA, _FIRST_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    first = lines.groupBy("guid").agg(F.min(F.struct("feed_id", "ccy", "amount")).alias("line"))
+    before = known.groupBy("guid").agg(F.min("line").alias("replaced"))
+    return first.join(before, "guid", "left").where(
+        F.col("replaced").isNull() | (F.col("line.feed_id") < F.col("replaced.feed_id")))
 
 
 def start_ccy_totals(spark: SparkSession, landing: str, totals: str, checkpoint: str) -> StreamingQuery:
-    """Keep running trade counts and amounts per currency over the feed stream.
+    """Keep running trade counts and amounts per currency over the feed stream, each guid by its first line.
 
-    The per-guid state lives in Spark's checkpointed state store; each batch's
-    changes are added to the previous totals snapshot (one row per currency)
-    and written as a new snapshot, so a re-run batch recomputes the same one.
+    Each micro-batch writes the first lines it finds below ``totals``, adds what they change to the
+    previous totals snapshot (one row per currency) and writes a new one. It compares its guids with
+    those of earlier batches only, so a batch that runs again writes the same.
     """
-    parsed = parsed_feed_stream(spark, landing)
+    lines = parsed_feed_stream(spark, landing).where(F.col("guid").isNotNull()).select(
+        "guid", "feed_id", F.upper(F.trim(F.col("ccy"))).alias("ccy"), F.col("trade_amount").alias("amount"))
 
-    def write(deltas: DataFrame, batch_id: int) -> None:
-        before = latest_snapshot(deltas.sparkSession, totals, TOTALS_SCHEMA, before=batch_id)
-        change = deltas.groupBy("ccy").agg(F.sum("trades").alias("d_trades"), F.sum("amount").alias("d_amount"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, firsts = batch.sparkSession, f"{totals}/first_lines"
+        write_batch(earlier_first_lines(batch, read_batches(session, firsts, FIRST_LINES_SCHEMA, before=batch_id)), firsts, batch_id)
+        changed = latest_snapshot(session, firsts, FIRST_LINES_SCHEMA, before=batch_id + 1)
+        added = changed.select("line.ccy", F.lit(1).alias("trades"), "line.amount")
+        removed = changed.where("replaced IS NOT NULL").select("replaced.ccy", F.lit(-1), -F.col("replaced.amount"))
+        change = added.union(removed).groupBy("ccy").agg(F.sum("trades").alias("d_trades"), F.sum("amount").alias("d_amount"))
+        before = latest_snapshot(session, totals, TOTALS_SCHEMA, before=batch_id)
         merged = before.join(change, before["ccy"].eqNullSafe(change["ccy"]), "full_outer").select(
             F.coalesce(before["ccy"], change["ccy"]).alias("ccy"),
             (F.coalesce(F.col("trades"), F.lit(0)) + F.coalesce(F.col("d_trades"), F.lit(0))).cast("bigint").alias("trades"),
@@ -131,7 +108,7 @@ def start_ccy_totals(spark: SparkSession, landing: str, totals: str, checkpoint:
         )
         write_batch(merged.where(F.col("trades") > 0), totals, batch_id)
 
-    return (first_line_deltas(parsed).writeStream.foreachBatch(write)
+    return (lines.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

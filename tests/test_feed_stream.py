@@ -1,5 +1,8 @@
+from decimal import Decimal
+
 from ledgerflow.session import run_folder
 from ledgerflow.streaming import feed
+from ledgerflow.streaming.batches import latest_snapshot
 
 
 def _land(spark, folder, messages):
@@ -7,6 +10,19 @@ def _land(spark, folder, messages):
     spark.createDataFrame(rows, feed.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_totals_follow_a_first_line_that_arrives_late(spark):
+    # Made-up messages: the second drop holds an earlier line of trade a, and a copy of trade b.
+    out = run_folder(spark, "late_first_line_test")
+    message = '{"guid": "%s", "ccy": "%s", "trade_amount": %s}'
+    totals = []
+    for drop in ([(5, message % ("a", "EUR", 1)), (6, message % ("b", " eur", 2))],
+                 [(1, message % ("a", "USD", 4)), (7, message % ("b", "DKK", 8)), (8, message % ("c", "DKK", "null"))]):
+        _land(spark, f"{out}/landing", drop)
+        feed.start_ccy_totals(spark, f"{out}/landing", f"{out}/totals", f"{out}/checkpoint").awaitTermination()
+        totals.append({tuple(r) for r in latest_snapshot(spark, f"{out}/totals", feed.TOTALS_SCHEMA).collect()})
+    assert totals == [{("EUR", 2, Decimal(3))}, {("EUR", 1, Decimal(2)), ("USD", 1, Decimal(4)), ("DKK", 1, None)}]
+
+
 def test_lines_of_one_file_are_parsed_by_several_tasks(spark):
     # Made-up messages in a single file.
     out = run_folder(spark, "one_file_test")
