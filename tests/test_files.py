@@ -103,3 +103,16 @@ def test_key_folders_are_written_by_several_tasks(spark):
     assert tasks["hot"] >= 4 and tasks[None] >= 2 and tasks["k3"] == 1
     assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < 1500
     assert {r.id for r in spread.collect()} == set(range(4000))
+
+
+def test_a_table_in_the_warehouse_is_set_aside_under_another_name(spark, sf001):
+    # A made-up earlier version that keeps its files in the warehouse.
+    fl.bucketed_trade_tables(spark, sf001)
+    spark.sql(f"DROP TABLE {fl.BUCKETED_TABLE}")
+    spark.sql(f"CREATE TABLE {fl.BUCKETED_TABLE} USING parquet AS SELECT 'kept' AS guid")
+    names = lambda: {t.name for t in spark.catalog.listTables() if t.name.startswith(f"{fl.BUCKETED_TABLE}_before_")}
+    earlier = names()
+    fl.bucketed_trade_tables(spark, sf001)
+    aside, = names() - earlier
+    assert [r.guid for r in spark.table(aside).collect()] == ["kept"]
+    assert spark.table(fl.BUCKETED_TABLE).count() == fl.read_table(spark, sf001, "trade_rows").count()
