@@ -6,7 +6,11 @@ quotes inside a field are doubled, and NULL is an empty field.
 
 from __future__ import annotations
 
+import csv
+import io
 import math
+import os
+import shutil
 from collections.abc import Sequence
 from functools import reduce
 
@@ -93,22 +97,57 @@ def data_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(names)
 
 
+def _on_mounted_disk(spark: SparkSession, folder: str) -> bool:
+    return hadoop_fs(spark, folder)[0].getScheme() == "file"
+
+
+def _disk_path(spark: SparkSession, path: str) -> str:
+    return hadoop_fs(spark, path)[1].toUri().getPath()
+
+
+def _join_parts(spark: SparkSession, parts: dict[str, list[str]], columns: Sequence[str] = ()) -> None:
+    """Make each new file named in ``parts`` out of its part files, below a header of ``columns``.
+
+    A task copies one part to its place in the file, so none handles a whole file. All paths
+    must be on a disk that every machine mounts.
+    """
+    header = io.StringIO()
+    if columns:
+        csv.writer(header, lineterminator="\n").writerow(columns)
+    copies = []
+    for target, sources in parts.items():
+        target = _disk_path(spark, target)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "xb") as file:
+            place = file.write(header.getvalue().encode())
+        for source in (_disk_path(spark, s) for s in sources):
+            copies.append((source, target, place))
+            place += os.path.getsize(source)
+
+    def copy(part: tuple[str, str, int]) -> None:
+        with open(part[0], "rb") as source, open(part[1], "r+b") as target:
+            target.seek(part[2])
+            shutil.copyfileobj(source, target, 1 << 20)
+
+    spark.sparkContext.parallelize(copies, max(1, len(copies))).foreach(copy)
+
+
 def write_single_csv(df: DataFrame, folder: str, name: str, header: bool = True) -> str:
     """Write ``df`` as exactly one CSV file ``<folder>/<name>.csv`` and return its path.
 
-    Only for outputs one task can write (reports, exports of a bounded size): the
-    rows are shuffled into a single task while the work upstream stays parallel.
+    On a disk that every machine mounts, tasks write parts that are then joined. Other stores take
+    a file from one writer only, so there a single task writes all rows.
     """
     spark = df.sparkSession
-    staging = f"{folder}/_staging_{name}"
-    write_csv(df.repartition(1), staging, mode="errorifexists", header=header)
-    parts = data_files(spark, staging, ".csv")
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
-    fs, _ = hadoop_fs(spark, staging)
-    jvm = spark.sparkContext._jvm
-    target = f"{folder}/{name}.csv"
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{parts[0]}"), jvm.org.apache.hadoop.fs.Path(target)):
-        raise RuntimeError(f"could not move the CSV part to {target}")
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    target, staging = f"{folder}/{name}.csv", f"{folder}/_staging_{name}"
+    fs, staged = hadoop_fs(spark, staging)
+    if _on_mounted_disk(spark, folder):
+        write_csv(df, staging, header=False)
+        _join_parts(spark, {target: [f"{staging}/{part}" for part in data_files(spark, staging, ".csv")]}, df.columns if header else ())
+    else:
+        write_csv(df.repartition(1), staging, header=header)
+        part, = data_files(spark, staging, ".csv")
+        if not fs.rename(hadoop_fs(spark, f"{staging}/{part}")[1], hadoop_fs(spark, target)[1]):
+            raise RuntimeError(f"could not move the CSV part to {target}")
+    fs.delete(staged, True)
     return target

@@ -116,3 +116,21 @@ def test_a_table_in_the_warehouse_is_set_aside_under_another_name(spark, sf001):
     aside, = names() - earlier
     assert [r.guid for r in spark.table(aside).collect()] == ["kept"]
     assert spark.table(fl.BUCKETED_TABLE).count() == fl.read_table(spark, sf001, "trade_rows").count()
+
+
+def test_a_single_file_is_written_and_read_by_several_tasks(spark):
+    from tests.oracle import rows_of_spark
+    # Made-up lines, the second set with a line break and quotes in a field.
+    plain = spark.range(2000).selectExpr("CAST(id AS STRING) AS guid", *[f"' x{i}' AS {c}" for i, c in enumerate(fl.RAW_TRADE_COLUMNS[1:])])
+    broken = plain.withColumn("ccy", F.when(F.col("guid") == "7", 'a "b"\nc').otherwise(F.col("ccy")))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        for rows, split in ((plain, True), (broken, False)):
+            root, out = run_folder(spark, "delivered_test"), run_folder(spark, "merged_test")
+            fl.write_csv_spread(rows, root, 3)
+            merged = fl.merge_files(spark, root, out)
+            assert (merged.rdd.getNumPartitions() > 1) == split
+            assert rows_of_spark(merged) == rows_of_spark(rows)
+            assert [f for f in os.listdir(_local(out)) if not f.startswith(".")] == ["merged.csv"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
