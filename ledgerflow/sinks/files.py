@@ -151,3 +151,22 @@ def write_single_csv(df: DataFrame, folder: str, name: str, header: bool = True)
             raise RuntimeError(f"could not move the CSV part to {target}")
     fs.delete(staged, True)
     return target
+
+
+def write_csv_per_folder(df: DataFrame, path: str, key: str) -> None:
+    """Write ``key=value`` folders with exactly one header CSV file each; ``path`` must be new.
+
+    Large folders are written in parts and joined, as in :func:`write_single_csv`.
+    """
+    spark = df.sparkSession
+    if not _on_mounted_disk(spark, path):
+        write_csv(df.repartition(key), path, partition_by=[key])
+        return
+    staging = f"{path}/_staging"
+    write_csv(df, staging, partition_by=[key], header=False)
+    fs, staged = hadoop_fs(spark, staging)
+    folders = [status.getPath().getName() for status in fs.listStatus(staged) if status.isDirectory()]
+    parts = {f"{path}/{name}/part-00000.csv": [f"{staging}/{name}/{part}" for part in data_files(spark, f"{staging}/{name}", ".csv")]
+             for name in folders}
+    _join_parts(spark, parts, [c for c in df.columns if c != key])
+    fs.delete(staged, True)

@@ -134,3 +134,20 @@ def test_a_single_file_is_written_and_read_by_several_tasks(spark):
             assert [f for f in os.listdir(_local(out)) if not f.startswith(".")] == ["merged.csv"]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_large_folder_is_compacted_by_several_tasks(spark, monkeypatch):
+    # Made-up export: most rows have one currency, some have none.
+    root, out = run_folder(spark, "export_test"), run_folder(spark, "compacted_test")
+    ccy = "CASE WHEN id % 10 < 8 THEN ' EUR' WHEN id % 10 = 8 THEN '\tUSD' END AS ccy"
+    rows = spark.range(4000).selectExpr(*[f"CAST(id AS STRING) AS {c}" if c != "ccy" else ccy for c in fl.EXPORT_COLUMNS])
+    fl.write_csv_by_keys(rows, root, ["ccy"], partitions=3)
+    largest, write = [], fl.write_csv_per_folder
+
+    def watched(df, *args):
+        largest.append(df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        write(df, *args)
+    monkeypatch.setattr(fl, "write_csv_per_folder", watched)
+    assert {tuple(r) for r in fl.compact_folders(spark, root, "ccy", out).collect()} == {(" EUR", 3200, 1), ("\tUSD", 400, 1), (None, 400, 1)}
+    assert largest[0] < 2500
+    assert fl.read_export(spark, out, ("ccy",)).select("trader_id").distinct().count() == 4000
