@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import language, lines, mixing, near_dedup, pieces
-from ledgerflow.llm.tables import WHITE, stored
-from ledgerflow.session import read_table
+from ledgerflow.llm.tables import WHITE
+from ledgerflow.session import read_table, stored
 
 # Below this, a text resembles none of the languages learned. Of texts in a language left out of
 # training 95 % score less, and of those in a known language fewer than 1 in 1000.

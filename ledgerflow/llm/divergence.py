@@ -26,8 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import use_small_batches
-from ledgerflow.llm.tables import stored
-from ledgerflow.session import read_table
+from ledgerflow.session import read_table, stored
 
 # Letters A-Z in lower case, and a space for every other ASCII character; the rest belongs to terms.
 PLAIN = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()

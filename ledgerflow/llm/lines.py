@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.near_copies import line_words, near_copies, sketch
-from ledgerflow.llm.tables import WHITE, stored, window_hashes, words_of
-from ledgerflow.session import read_table
+from ledgerflow.llm.tables import WHITE, window_hashes, words_of
+from ledgerflow.session import read_table, stored
 
 
 def lines_of(text: Column) -> Column:

@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import stored, words_of
-from ledgerflow.session import read_table
+from ledgerflow.llm.tables import words_of
+from ledgerflow.session import read_table, stored
 
 BINS_PER_OCTAVE = 128
 

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import stored
 from ledgerflow.operators.graph import connected_components
+from ledgerflow.session import stored
 
 KEPT_HASHES = 64
 PARTS, HASHES_PER_PART = 8, 3

@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import id_list, map_batches
-from ledgerflow.llm.tables import stored
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.session import read_table
+from ledgerflow.session import read_table, stored
 
 BANDS, ROWS_PER_BAND, KEPT_BITS = 25, 5, 2
 MINIMA = BANDS * ROWS_PER_BAND

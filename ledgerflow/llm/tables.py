@@ -1,12 +1,10 @@
-"""Intermediate tables of the corpus operators."""
+"""Words and word windows of texts, as the corpus operators count them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.session import run_folder
-
 # ASCII white space; anything between is a word.
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -20,16 +18,3 @@ def window_hashes(hashes: Column) -> Column:
     """One hash for every 3-word window, from the words' hashes."""
     windows = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
     return F.slice(windows, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so a lost executor never repeats the work before it,
-    and gives Spark the true size of the table: a later join broadcasts it only
-    if that size is below ``spark.sql.autoBroadcastJoinThreshold``.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

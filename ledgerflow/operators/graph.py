@@ -8,8 +8,8 @@ average a fixed share of the places does, so a chain of a million nodes needs a
 rounds in whatever order it is numbered, and all rounds together cost little more than
 the first. The moves are then followed back from the smallest graph to the whole one.
 
-Moves and links are checkpointed to the shared checkpoint folder, so lineage stays short
-and a lost executor repeats one round at most.
+Moves and links are stored as tables below the shared checkpoint folder, so a lost executor
+repeats one round at most and a late round takes no longer to plan than an early one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.session import shared_root
+from ledgerflow.session import stored
 
 
 def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
@@ -27,20 +27,20 @@ def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame
     Without ``nodes``, only those that have a link to another node are labelled.
     Node values must be orderable (a struct orders field by field). Returns ``node, label``.
     """
-    shared_root(edges.sparkSession)
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    links = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "links")
     moves: list[DataFrame] = []
     while not links.isEmpty():
         place = lambda node: F.struct((F.xxhash64(F.lit(len(moves)), node) if moves else F.lit(0)).alias("draw"), F.col(node).alias("node"))
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         first = both.groupBy("src").agg(F.min(place("dst")).alias("to"))
-        moved = first.select(F.col("src").alias("node"), F.least(place("src"), "to")["node"].alias("root")).checkpoint()
+        moved = stored(first.select(F.col("src").alias("node"), F.least(place("src"), "to")["node"].alias("root")), "moves")
         moves.append(moved)
         ends = [moved.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("src", "dst")]
-        links = (
+        links = stored(
             links.join(ends[0], "src").join(ends[1], "dst")
             .select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst"))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint()
+            .where(F.col("src") != F.col("dst")).distinct(),
+            "links",
         )
     if not moves:
         alone = edges.select(F.col("src").alias("node")).limit(0) if nodes is None else nodes.select("node").distinct()
@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame
     while moves:
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
         roots = moves.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
-    roots = roots.checkpoint()
+    roots = stored(roots, "roots")
     labels = roots.groupBy("root").agg(F.min("node").alias("label"))
     labelled = roots.join(labels, "root").select("node", "label")
     if nodes is None:

@@ -80,3 +80,17 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(n - 1) if i != 99], "src long, dst long")
     labels = {r.node: r.label for r in connected_components(nodes, edges).collect()}
     assert all(labels[i] == (0 if i < 100 else 100) for i in range(n))
+
+
+def test_rounds_of_components_know_the_size_of_their_links(spark, monkeypatch):
+    """Sizes estimated from one round's estimates for the next get ever longer numbers, and planning ever slower."""
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)], "src long, dst long")
+    sizes, is_empty = [], type(edges).isEmpty
+
+    def sized(links):
+        sizes.append(links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return is_empty(links)
+
+    monkeypatch.setattr(type(edges), "isEmpty", sized)
+    assert {r.label for r in connected_components(None, edges).collect()} == {0}
+    assert len(sizes) > 3 and max(sizes) < 1 << 20, sizes
